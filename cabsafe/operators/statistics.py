@@ -15,43 +15,52 @@ QUARTILES = (0.25, 0.5, 0.75)
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, the diagonal included.
 
-    Each pair uses the rows where both values are non-NULL. The co-moments ``regr_sxy``, ``regr_sxx``
-    and ``regr_syy`` are computed by Spark's stable streaming update and combine map-side; a pair with
-    fewer than two rows or a constant side gets NULL. One aggregation covers all pairs.
+    Each pair uses the rows where both values are non-NULL. Every row is turned into one cell per
+    unordered pair, and one grouped aggregation computes the co-moments ``regr_sxy``, ``regr_sxx`` and
+    ``regr_syy`` per pair with Spark's stable streaming update, combined map-side. (A single wide
+    aggregate over all pairs exceeds the generated-code size limit and runs interpreted, several
+    times slower.) A pair with fewer than two rows or a constant side gets NULL.
     Columns: column_a, column_b, corr.
     """
     columns = list(columns)
-    x = {c: F.col(c).cast("double") for c in columns}
-    aggs = []
-    for i, a in enumerate(columns):
-        aggs.append(F.regr_sxx(x[a], x[a]).alias(f"v{i}"))
-        for j in range(i + 1, len(columns)):
-            b = columns[j]
-            aggs += [
-                F.regr_sxy(x[b], x[a]).alias(f"xy{i}_{j}"),
-                F.regr_sxx(x[b], x[a]).alias(f"xx{i}_{j}"),
-                F.regr_syy(x[b], x[a]).alias(f"yy{i}_{j}"),
-            ]
-    moments = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if i == j:
-                value = F.when(F.col(f"v{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                xx, yy = F.col(f"xx{lo}_{hi}"), F.col(f"yy{lo}_{hi}")
-                value = F.when(
-                    (xx > 0) & (yy > 0), F.col(f"xy{lo}_{hi}") / F.sqrt(xx * yy)
-                )
-            cells.append(
-                F.struct(
-                    F.lit(a).alias("column_a"),
-                    F.lit(b).alias("column_b"),
-                    value.cast("double").alias("corr"),
-                )
-            )
-    return moments.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    x = [F.col(c).cast("double") for c in columns]
+    pairs = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("x"), x[j].alias("y"))
+        for i in range(len(columns))
+        for j in range(i, len(columns))
+    ]
+    cells = (
+        df.select(F.explode(F.array(*pairs)).alias("p"))
+        .select("p.*")
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
+    moments = cells.groupBy("i", "j").agg(
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    corr = F.when(F.col("i") == F.col("j"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
+        F.when(
+            (F.col("sxx") > 0) & (F.col("syy") > 0),
+            F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
+        )
+    )
+    upper = moments.select("i", "j", corr.alias("corr"))
+    mirrored = upper.unionByName(
+        upper.where(F.col("i") != F.col("j")).select(
+            F.col("j").alias("i"), F.col("i").alias("j"), "corr"
+        )
+    )
+    spark = df.sparkSession
+    all_pairs = spark.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "i int, j int, column_a string, column_b string",
+    )
+    return (
+        all_pairs.join(mirrored, ["i", "j"], "left")
+        .orderBy("i", "j")
+        .select("column_a", "column_b", F.col("corr").cast("double").alias("corr"))
+    )
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
