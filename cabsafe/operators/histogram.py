@@ -84,7 +84,8 @@ def density_curve(df: DataFrame, column: str | Column, bins: int, points: int =
     sd = stats.select("sd").scalar()
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    # NULL bandwidth for fewer than two values or zero spread: such columns get no curve.
+    h = F.when(sd > 0, sd * F.pow(n.cast("double"), F.lit(-0.2)))
     step = (hi - lo) / F.lit(float(points - 1))
     norm = (hi - lo) / F.lit(float(bins)) / (h * F.lit(math.sqrt(2.0 * math.pi)))
     grid = F.sequence(F.lit(0), F.lit(points - 1))
