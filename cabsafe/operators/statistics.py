@@ -45,21 +45,21 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
         )
     )
-    upper = moments.select("i", "j", corr.alias("corr"))
-    mirrored = upper.unionByName(
-        upper.where(F.col("i") != F.col("j")).select(
-            F.col("j").alias("i"), F.col("i").alias("j"), "corr"
-        )
-    )
+    # Each unordered pair yields both orientations from one row, so the aggregation runs once.
+    forward = F.struct(F.col("i").alias("i"), F.col("j").alias("j"), corr.alias("corr"))
+    backward = F.struct(F.col("j").alias("i"), F.col("i").alias("j"), corr.alias("corr"))
+    mirrored = moments.select(
+        F.explode(
+            F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, backward))
+        ).alias("c")
+    ).select("c.*")
     spark = df.sparkSession
     all_pairs = spark.createDataFrame(
         [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
         "i int, j int, column_a string, column_b string",
     )
-    return (
-        all_pairs.join(mirrored, ["i", "j"], "left")
-        .orderBy("i", "j")
-        .select("column_a", "column_b", F.col("corr").cast("double").alias("corr"))
+    return all_pairs.join(mirrored, ["i", "j"], "left").select(
+        "column_a", "column_b", F.col("corr").cast("double").alias("corr")
     )
 
 

@@ -24,7 +24,7 @@ from cabsafe.functions import (
 )
 from cabsafe.operators.numbering import number_rows
 from cabsafe.plans import curation, metrics, pipelines, profiling, reports
-from cabsafe.session import as_of_date, new_run_id, store_dir
+from cabsafe.session import as_of_date, checkpoint_dir, new_run_id, store_dir
 from cabsafe.operators.statistics import describe_numeric
 from cabsafe.sources import checks, loads, store, tables
 
@@ -495,9 +495,15 @@ def _driver_profile(name: str):
     return job
 
 
+def materialized_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated readings written once to the checkpoint folder, for profiles that scan them often."""
+    checkpoint_dir(spark)
+    return curated_readings(spark, source_dir).checkpoint(eager=True)
+
+
 def _sensor_profile(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return profiling.SENSOR_PROFILES[name](curated_readings(spark, source_dir))
+        return profiling.SENSOR_PROFILES[name](materialized_readings(spark, source_dir))
 
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} profile of the curated readings."
@@ -530,4 +536,4 @@ trip_duration_histogram = _sensor_profile("trip_duration_histogram")
 
 
 def sensor_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return describe_numeric(curated_readings(spark, source_dir), profiling.SENSOR_COLUMNS, exact=False)
+    return describe_numeric(materialized_readings(spark, source_dir), profiling.SENSOR_COLUMNS, exact=False)
