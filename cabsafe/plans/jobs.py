@@ -23,7 +23,7 @@ from cabsafe.functions import (
     rating_category,
 )
 from cabsafe.operators.numbering import number_rows
-from cabsafe.plans import curation, metrics, pipelines, profiling, reports
+from cabsafe.plans import classifier, curation, metrics, pipelines, profiling, reports
 from cabsafe.session import as_of_date, checkpoint_dir, new_run_id, store_dir
 from cabsafe.operators.statistics import describe_numeric
 from cabsafe.sources import checks, loads, store, tables
@@ -372,6 +372,15 @@ def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- learning
+
+
+def trip_danger_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit a danger classifier on the labelled loaded trips and predict every loaded trip."""
+    _, trips, sensor = loaded_tables(spark, source_dir)
+    return classifier.classify_trips(trips, sensor)
+
+
 # ---------------------------------------------------------------- driver views
 
 
