@@ -26,7 +26,8 @@ from cabsafe.operators.numbering import number_rows
 from cabsafe.plans import classifier, curation, metrics, pipelines, profiling, reports
 from cabsafe.session import as_of_date, checkpoint_dir, new_run_id, store_dir
 from cabsafe.operators.statistics import describe_numeric
-from cabsafe.sources import checks, loads, store, tables
+from cabsafe.schemas import PRIMARY_KEYS, SENSOR
+from cabsafe.sources import checks, chunks, loads, store, tables
 
 # ---------------------------------------------------------------- inputs
 
@@ -153,6 +154,13 @@ def extract_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def extract_sensor_chunked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract every reading, typed as declared, in key-range chunks of at most 100,000 rows."""
+    return tables.read_table_chunked(
+        spark, source_dir, SENSOR, PRIMARY_KEYS[SENSOR], chunks.DEFAULT_CHUNK_ROWS
+    )
+
+
 # ---------------------------------------------------------------- readings
 
 

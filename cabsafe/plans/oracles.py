@@ -296,6 +296,9 @@ LOAD_DRIVERS_SQL = f"WITH {LOADED_TABLES_SQL} SELECT * FROM loaded_drivers"
 LOAD_SAFETY_STATUS_SQL = f"WITH {LOADED_TABLES_SQL} SELECT * FROM loaded_trips"
 LOAD_SENSOR_SQL = "SELECT * FROM sensor"
 
+# The chunked extraction returns the readings table unchanged.
+EXTRACT_SENSOR_CHUNKED_SQL = "SELECT * FROM sensor"
+
 CHECK_PRIMARY_KEYS_SQL = """
 SELECT 'drivers' AS table_name, driver_id AS key_value, count(*) AS rows, 'repeated' AS reason
 FROM drivers WHERE driver_id IS NOT NULL GROUP BY driver_id HAVING count(*) > 1
@@ -562,6 +565,7 @@ ORACLE_SQL = {
     "load_drivers": LOAD_DRIVERS_SQL,
     "load_safety_status": LOAD_SAFETY_STATUS_SQL,
     "load_sensor": LOAD_SENSOR_SQL,
+    "extract_sensor_chunked": EXTRACT_SENSOR_CHUNKED_SQL,
     "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
     "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
     "assign_reading_ids": ASSIGN_READING_IDS_SQL,

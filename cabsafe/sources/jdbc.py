@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabsafe.operators.numbering import number_rows
-
-DEFAULT_CHUNK_ROWS = 100_000
+from cabsafe.sources.chunks import DEFAULT_CHUNK_ROWS, bound_list
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -39,16 +37,6 @@ def jdbc_read(
     return conform(df, schema) if schema is not None else df
 
 
-def chunk_bounds(keys: DataFrame, key: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Key ranges holding at most ``chunk_rows`` rows each: chunk, low, high (both inclusive)."""
-    numbered = number_rows(keys.select(key), [F.col(key).asc()], name="_n")
-    return (
-        numbered.withColumn("chunk", F.floor((F.col("_n") - 1) / F.lit(chunk_rows)))
-        .groupBy("chunk")
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
-    )
-
-
 def jdbc_read_chunked(
     spark: SparkSession,
     url: str,
@@ -66,7 +54,7 @@ def jdbc_read_chunked(
     """
     props = {"fetchsize": str(fetchsize), **(properties or {})}
     keys = jdbc_read(spark, url, f"SELECT {key} FROM {table}", properties=props)
-    bounds = chunk_bounds(keys, key, chunk_rows).orderBy("chunk").collect()
-    predicates = [f"{key} >= {int(b['low'])} AND {key} <= {int(b['high'])}" for b in bounds]
+    bounds = bound_list(keys, key, chunk_rows)
+    predicates = [f"{key} >= {low} AND {key} <= {high}" for low, high in bounds] or ["1 = 0"]
     df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
     return conform(df, schema)

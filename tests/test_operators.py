@@ -15,6 +15,7 @@ from cabsafe.operators.interpolation import interpolate_linear
 from cabsafe.operators.keys import split_key_conflicts
 from cabsafe.operators.numbering import number_rows
 from cabsafe.operators.statistics import correlation_matrix, describe_numeric
+from cabsafe.sources.chunks import bound_list, read_in_chunks
 
 
 def _fill(spark, rows, block_rows=1 << 20, partitions=None):
@@ -173,3 +174,23 @@ def test_approx_quartiles_stay_ordered(spark):
     row = describe_numeric(df, ["x"], exact=False).first()
     assert row["min"] <= row["p25"] <= row["p50"] <= row["p75"] <= row["max"]
     assert abs(row["p50"] - 499.5) <= 0.001 * 1000 + 1
+
+
+def test_chunked_read_returns_every_row_once_in_bounded_chunks(spark):
+    # Sparse, unevenly spaced keys; one chunk size that does not divide the row count.
+    keys = [1, 2, 3, 10, 11, 500, 501, 502, 10_000, 10_001, 2**40]
+    df = spark.createDataFrame([(k, float(k) / 2) for k in keys], "k long, v double")
+    bounds = bound_list(df, "k", chunk_rows=3)
+    assert len(bounds) == 4
+    chunk_sizes = [df.where(F.col("k").between(lo, hi)).count() for lo, hi in bounds]
+    assert chunk_sizes == [3, 3, 3, 2]
+    whole = read_in_chunks(lambda lo, hi: df.where(F.col("k").between(lo, hi)), bounds)
+    assert sorted(r["k"] for r in whole.collect()) == keys
+    assert whole.schema == df.schema
+
+
+def test_chunked_read_of_an_empty_table_keeps_the_schema(spark):
+    df = spark.createDataFrame([], "k long, v double")
+    bounds = bound_list(df, "k", chunk_rows=3)
+    whole = read_in_chunks(lambda lo, hi: df.where(F.col("k").between(lo, hi)), bounds)
+    assert bounds == [] and whole.count() == 0 and whole.schema == df.schema
