@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabsafe.operators.numbering import number_rows
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+SUMMARY_SCHEMA = (
+    "column_name string, count long, mean double, std double, min double, "
+    "p25 double, p50 double, p75 double, max double"
+)
+
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, the diagonal included.
@@ -63,21 +68,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per non-NULL value: column_name, value (double)."""
-    cells = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-            for c in columns
-        ]
-    )
-    return (
-        df.select(F.explode(cells).alias("c"))
-        .select("c.*")
-        .where(F.col("value").isNotNull())
-    )
-
-
 def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, std, min, max per column, in one aggregation over the wide rows."""
     aggs = []
@@ -105,57 +95,177 @@ def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _exact_quartiles(df: DataFrame, columns: Sequence[str], partitions: int | None) -> DataFrame:
-    """Linearly interpolated order statistics at ``q * (count - 1)``, from a distributed sort.
+def _finite(c: Column) -> Column:
+    return F.when(~F.isnan(c), c)
 
-    Every non-NULL value gets its position in the order (column_name, value); only the two values
-    around each wanted position are kept, so nothing but a few rows per column is aggregated.
-    """
-    long = _long(df, columns)
-    numbered = number_rows(
-        long, [F.col("column_name").asc(), F.col("value").asc()], name="_pos", partitions=partitions
-    )
-    starts = numbered.groupBy("column_name").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    targets = starts.select(
-        "column_name",
-        "_first",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(q).alias("q"),
-                        (F.lit(q) * (F.col("_n") - 1)).alias("k"),
-                    )
-                    for q in QUARTILES
-                ]
-            )
-        ).alias("t"),
-    ).select(
-        "column_name",
-        F.col("t.q").alias("q"),
-        F.col("t.k").alias("k"),
-        (F.col("_first") + F.floor(F.col("t.k"))).alias("_lo_pos"),
-        (F.col("_first") + F.ceil(F.col("t.k"))).alias("_hi_pos"),
-    )
-    # Targets hold three rows per profiled column, a size fixed by the column list.
-    wanted = F.broadcast(targets.withColumnRenamed("column_name", "_t_column"))
-    values = numbered.select("column_name", "_pos", "value")
-    lo = values.join(
-        wanted, (values["column_name"] == wanted["_t_column"]) & (values["_pos"] == wanted["_lo_pos"])
-    ).select("column_name", "q", "k", F.col("value").alias("v_lo"))
-    hi = values.join(
-        wanted, (values["column_name"] == wanted["_t_column"]) & (values["_pos"] == wanted["_hi_pos"])
-    ).select("column_name", "q", F.col("value").alias("v_hi"))
-    picked = lo.join(hi, ["column_name", "q"]).select(
-        "column_name",
-        "q",
-        (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("k") - F.floor("k"))).alias("p"),
+
+def _cells(df: DataFrame, columns: Sequence[str], wanted: set[int]) -> DataFrame:
+    """One row per non-NULL, non-NaN value of the wanted columns: i (column position), x (double)."""
+    cells = F.array(
+        *[
+            F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x"))
+            for i, c in enumerate(columns)
+            if i in wanted
+        ]
     )
-    return picked.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("q") == q, F.col("p"))).alias(n) for q, n in zip(QUARTILES, ("p25", "p50", "p75"))]
+    return df.select(F.inline(cells)).where(F.col("x").isNotNull() & ~F.isnan("x"))
+
+
+def _in_brackets(cells: DataFrame, brackets: list[tuple[int, float, float]], buckets: int) -> DataFrame:
+    """The cells inside each bracket (i, lo, hi), with the bracket number j and equal-width bucket b.
+
+    The bracket list holds a few rows per summarised column, so it is broadcast. A bracket whose
+    width overflows a double is cut into three buckets: its low end, its inside and its high end.
+    """
+    spark = cells.sparkSession
+    rows = [
+        (j, i, lo, hi, buckets if math.isfinite(hi - lo) else 3)
+        for j, (i, lo, hi) in enumerate(brackets)
+    ]
+    table = spark.createDataFrame(rows, "j int, bi int, lo double, hi double, nb int")
+    x, lo, hi, nb = F.col("x"), F.col("lo"), F.col("hi"), F.col("nb")
+    width = hi - lo
+    bucket = (
+        F.when(x >= hi, nb - 1)
+        .when(x <= lo, 0)
+        .when(nb == 3, 1)
+        .otherwise(F.least(F.floor((x - lo) / width * nb).cast("int"), nb - 1))
     )
+    inside = cells.join(F.broadcast(table), (cells["i"] == table["bi"]) & x.between(lo, hi))
+    return inside.select("j", bucket.alias("b"), "x")
+
+
+def order_statistics(
+    df: DataFrame,
+    columns: Sequence[str],
+    ranks: dict[int, list[int]],
+    bounds: dict[int, tuple[float, float, int]],
+    buckets: int = 1024,
+    gather_limit: int = 50_000,
+) -> dict[tuple[int, int], float]:
+    """Exact order statistics of DOUBLE columns by narrowing value brackets, without a sort.
+
+    ``ranks[i]`` lists 0-based ranks among the non-NULL, non-NaN values of ``columns[i]``, and
+    ``bounds[i]`` holds their minimum, maximum and count. Each pass scans the rows once and counts
+    the values of every open bracket in ``buckets`` equal-width buckets (one partial aggregate per
+    task, at most brackets x buckets rows); the bucket holding the wanted rank, bounded by the
+    smallest and largest value inside it, becomes the next bracket. The smallest and largest values
+    of a bracket always fall in different buckets, so every pass shrinks it; a bracket of equal values
+    is resolved, and one of at most ``gather_limit`` values is finished by one bounded gather.
+    Returns ``{(i, rank): value}``.
+    """
+    state = {}
+    for i, wanted in ranks.items():
+        lo, hi, n = bounds[i]
+        for r in wanted:
+            state[(i, r)] = {"lo": lo, "hi": hi, "below": 0, "count": n}
+    found: dict[tuple[int, int], float] = {}
+
+    def settle():
+        for t, st in list(state.items()):
+            if st["lo"] == st["hi"]:
+                found[t] = st["lo"]
+                del state[t]
+
+    def open_brackets(large: bool) -> list[tuple[int, float, float]]:
+        return sorted(
+            {(i, st["lo"], st["hi"]) for (i, _), st in state.items() if (st["count"] > gather_limit) == large}
+        )
+
+    settle()
+    while any(st["count"] > gather_limit for st in state.values()):
+        brackets = open_brackets(large=True)
+        index = {b: j for j, b in enumerate(brackets)}
+        cells = _cells(df, columns, {i for i, _, _ in brackets})
+        counted = (
+            _in_brackets(cells, brackets, buckets)
+            .groupBy("j", "b")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+            .collect()
+        )
+        per_bracket: dict[int, list] = {}
+        for row in counted:
+            per_bracket.setdefault(row["j"], []).append(row)
+        for (i, r), st in state.items():
+            j = index.get((i, st["lo"], st["hi"]))
+            if j is None or st["count"] <= gather_limit:
+                continue
+            need = r - st["below"]
+            seen = 0
+            for row in sorted(per_bracket[j], key=lambda row: row["b"]):
+                if seen + row["n"] > need:
+                    st.update(lo=row["lo"], hi=row["hi"], below=st["below"] + seen, count=row["n"])
+                    break
+                seen += row["n"]
+        settle()
+    if state:
+        brackets = open_brackets(large=False)
+        index = {b: j for j, b in enumerate(brackets)}
+        cells = _cells(df, columns, {i for i, _, _ in brackets})
+        # Each bracket holds at most ``gather_limit`` values here, so each gathered list is bounded.
+        gathered = {
+            row["j"]: row["xs"]
+            for row in _in_brackets(cells, brackets, buckets)
+            .groupBy("j")
+            .agg(F.sort_array(F.collect_list("x")).alias("xs"))
+            .collect()
+        }
+        for (i, r), st in state.items():
+            found[(i, r)] = gathered[index[(i, st["lo"], st["hi"])]][r - st["below"]]
+    return found
+
+
+def _exact_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The numeric summary with exact interpolated quartiles at ``q * (count - 1)``.
+
+    One aggregation gives the moments and the bounds of every column; the quartiles then come from
+    ``order_statistics``. NaN values sort above all others, as in Spark's ordering.
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.avg(v).alias(f"m{i}"),
+            F.stddev_samp(v).alias(f"s{i}"),
+            F.min(v).alias(f"lo{i}"),
+            F.max(v).alias(f"hi{i}"),
+            F.count(_finite(v)).alias(f"f{i}"),
+            F.min(_finite(v)).alias(f"flo{i}"),
+            F.max(_finite(v)).alias(f"fhi{i}"),
+        ]
+    wide = df.agg(*aggs).first()
+    ranks, bounds, positions = {}, {}, {}
+    for i in range(len(columns)):
+        n, finite = wide[f"n{i}"], wide[f"f{i}"]
+        if n == 0:
+            continue
+        bounds[i] = (wide[f"flo{i}"], wide[f"fhi{i}"], finite)
+        for q in QUARTILES:
+            k = q * (n - 1)
+            positions[(i, q)] = (math.floor(k), math.ceil(k), k - math.floor(k))
+        ranks[i] = sorted(
+            {r for (ci, _), (a, b, _) in positions.items() if ci == i for r in (a, b) if r < finite}
+        )
+    values = order_statistics(df, columns, ranks, bounds)
+
+    def value(i: int, r: int) -> float:
+        return values[(i, r)] if r < bounds[i][2] else float("nan")
+
+    rows = []
+    for i, c in enumerate(columns):
+        quartiles = []
+        for q in QUARTILES:
+            if (i, q) not in positions:
+                quartiles.append(None)
+                continue
+            a, b, frac = positions[(i, q)]
+            va, vb = value(i, a), value(i, b)
+            quartiles.append(va + (vb - va) * frac if frac else va)
+        rows.append(
+            (c, wide[f"n{i}"], wide[f"m{i}"], wide[f"s{i}"], wide[f"lo{i}"], *quartiles, wide[f"hi{i}"])
+        )
+    return df.sparkSession.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def _approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int) -> DataFrame:
@@ -181,19 +291,19 @@ def describe_numeric(
     columns: Sequence[str] | None = None,
     exact: bool = True,
     accuracy: int = 10000,
-    partitions: int | None = None,
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column over its non-NULL values.
 
-    ``exact=True`` interpolates quartiles between order statistics found by a distributed sort;
-    ``exact=False`` uses ``percentile_approx`` with rank error below ``count / accuracy``.
+    ``exact=True`` interpolates quartiles between exact order statistics (``order_statistics``: a few
+    scans with small aggregates, computed when called); ``exact=False`` uses ``percentile_approx`` with
+    rank error below ``count / accuracy`` and stays lazy.
     Columns: column_name, count, mean, std, min, p25, p50, p75, max.
     """
     columns = list(columns or df.columns)
+    if exact:
+        return _exact_summary(df, columns)
     moments = _moments(df, columns)
-    quartiles = (
-        _exact_quartiles(df, columns, partitions) if exact else _approx_quartiles(df, columns, accuracy)
-    )
+    quartiles = _approx_quartiles(df, columns, accuracy)
     order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
     return (
         moments.join(quartiles, on="column_name", how="left")

@@ -421,6 +421,53 @@ SELECT sensor_id, bookingid, accuracy, bearing, acc_x, acc_y, acc_z, gyro_x, gyr
        sqrt(acc_x * acc_x + acc_y * acc_y + acc_z * acc_z) AS total_acceleration
 FROM filled"""
 
+_CURATED_READINGS_CTE = f"""{_TIMED_CTES},{_interpolation_sql("cleaned", INTERPOLATED_MEASURES, "sec")},
+curated AS (
+    SELECT sensor_id, bookingid, accuracy, bearing, acc_x, acc_y, acc_z, gyro_x, gyro_y, gyro_z, sec, speed,
+           CAST(trunc(round(sec / 3600, 2)) AS INT) AS hours,
+           sqrt(acc_x * acc_x + acc_y * acc_y + acc_z * acc_z) AS total_acceleration
+    FROM filled
+)"""
+
+# The fourteen curated reading columns, in stored order.
+CURATED_READING_COLUMNS = (
+    "sensor_id", "bookingid", "accuracy", "bearing", "acc_x", "acc_y", "acc_z",
+    "gyro_x", "gyro_y", "gyro_z", "sec", "speed", "hours", "total_acceleration",
+)
+
+_SUMMARY_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT {i} AS o, '{c}' AS column_name, count({c}) AS count, avg({c}::DOUBLE) AS mean,
+       stddev_samp({c}::DOUBLE) AS std, min({c}::DOUBLE) AS min,
+       quantile_cont({c}::DOUBLE, 0.25) AS p25, quantile_cont({c}::DOUBLE, 0.5) AS p50,
+       quantile_cont({c}::DOUBLE, 0.75) AS p75, max({c}::DOUBLE) AS max FROM curated"""
+    for i, c in enumerate(CURATED_READING_COLUMNS)
+)
+SENSOR_SUMMARY_SQL = f"""WITH {_CURATED_READINGS_CTE}
+SELECT column_name, count, mean, std, min, p25, p50, p75, max FROM ({_SUMMARY_ROWS}) ORDER BY o"""
+
+_CORRELATION_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_name_a, '{b}' AS column_name_b,
+       CASE WHEN '{a}' = '{b}' THEN CASE WHEN var_pop({a}::DOUBLE) > 0 THEN 1.0 END
+            ELSE corr({b}::DOUBLE, {a}::DOUBLE) END AS corr
+FROM curated"""
+    for a in CURATED_READING_COLUMNS
+    for b in CURATED_READING_COLUMNS
+)
+SENSOR_CORRELATIONS_SQL = f"""WITH {_CURATED_READINGS_CTE}
+SELECT column_name_a AS column_a, column_name_b AS column_b, CAST(corr AS DOUBLE) AS corr
+FROM ({_CORRELATION_ROWS})"""
+
+SENSOR_COLUMN_MAXIMA_SQL = f"""WITH {_CURATED_READINGS_CTE}
+SELECT max(hours) AS max_hours, round(max(speed), 3) AS max_speed_kmh,
+       round(max(total_acceleration), 3) AS max_total_acceleration
+FROM curated"""
+
+TRIP_MEAN_ACCURACY_SQL = f"""WITH {_CURATED_READINGS_CTE}
+SELECT bookingid, avg(accuracy) AS mean_accuracy FROM curated GROUP BY bookingid"""
+
+TRIP_DURATION_SQL = f"""WITH {_CURATED_READINGS_CTE}
+SELECT bookingid, CAST(max(sec) AS DOUBLE) AS duration_sec FROM curated GROUP BY bookingid"""
+
 DANGEROUS_TRIP_READINGS_SQL = f"""WITH {LOADED_TABLES_SQL}
 SELECT * FROM sensor WHERE bookingid IN (SELECT bookingid FROM loaded_trips WHERE label = 1)"""
 
@@ -614,4 +661,9 @@ ORACLE_SQL = {
     "count_distinct_keys": COUNT_DISTINCT_KEYS_SQL,
     "label_distribution": LABEL_DISTRIBUTION_SQL,
     "trips_per_driver": TRIPS_PER_DRIVER_SQL,
+    "sensor_summary": SENSOR_SUMMARY_SQL,
+    "sensor_correlations": SENSOR_CORRELATIONS_SQL,
+    "sensor_column_maxima": SENSOR_COLUMN_MAXIMA_SQL,
+    "trip_mean_accuracy": TRIP_MEAN_ACCURACY_SQL,
+    "trip_duration": TRIP_DURATION_SQL,
 }

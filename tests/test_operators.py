@@ -14,7 +14,7 @@ from cabsafe.operators.histogram import density_curve, histogram
 from cabsafe.operators.interpolation import interpolate_linear
 from cabsafe.operators.keys import split_key_conflicts
 from cabsafe.operators.numbering import number_rows
-from cabsafe.operators.statistics import correlation_matrix, describe_numeric
+from cabsafe.operators.statistics import correlation_matrix, describe_numeric, order_statistics
 from cabsafe.sources.chunks import bound_list, read_in_chunks
 
 
@@ -194,3 +194,25 @@ def test_chunked_read_of_an_empty_table_keeps_the_schema(spark):
     bounds = bound_list(df, "k", chunk_rows=3)
     whole = read_in_chunks(lambda lo, hi: df.where(F.col("k").between(lo, hi)), bounds)
     assert bounds == [] and whole.count() == 0 and whole.schema == df.schema
+
+
+def test_exact_quartiles_match_numpy_on_skewed_repeated_values(spark):
+    # Heavy repeats, a wide spread and a NULL, with a gather limit small enough to force narrowing.
+    rng = np.random.default_rng(7)
+    xs = np.concatenate([np.full(300, 3.0), rng.lognormal(0, 3, 700), [-1e9, 1e-12, 1e9]])
+    df = spark.createDataFrame([(float(v),) for v in xs] + [(None,)], "x double")
+    bounds = {0: (float(xs.min()), float(xs.max()), len(xs))}
+    ranks = {0: [0, 1, 250, 500, 501, 800, len(xs) - 1]}
+    got = order_statistics(df, ["x"], ranks, bounds, buckets=4, gather_limit=5)
+    ordered = np.sort(xs)
+    assert got == {(0, r): float(ordered[r]) for r in ranks[0]}
+    row = describe_numeric(df, ["x"]).first()
+    for name, q in (("p25", 25), ("p50", 50), ("p75", 75)):
+        assert row[name] == float(np.percentile(xs, q))
+
+
+def test_exact_quartiles_of_empty_and_single_columns(spark):
+    df = spark.createDataFrame([(None, 2.5), (None, None)], "x double, y double")
+    rows = {r["column_name"]: r for r in describe_numeric(df, ["x", "y"]).collect()}
+    assert rows["x"]["count"] == 0 and rows["x"]["p50"] is None
+    assert (rows["y"]["p25"], rows["y"]["p50"], rows["y"]["p75"]) == (2.5, 2.5, 2.5)
