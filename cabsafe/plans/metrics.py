@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabsafe.functions import accuracy_category, gyro_deviation, net_acceleration, percent_ratio
 from cabsafe.operators.numbering import number_rows
 from cabsafe.schemas import TRIP_MEASURES
+from cabsafe.session import checkpoint_dir
 
 CENTRE_LAST_TRIP = "last_trip"
 CENTRE_GLOBAL = "global"
@@ -200,28 +201,62 @@ def reading_deviation(sensor: DataFrame, centre: str = CENTRE_GLOBAL) -> DataFra
     )
 
 
-def sigma_threshold(deviations: DataFrame, k: float = SIGMA_K) -> DataFrame:
-    """One row over all readings: readings_used, mean_deviation, stddev_deviation, threshold."""
-    return deviations.agg(
-        F.count("deviation").alias("readings_used"),
+def trip_deviation_partials(deviations: DataFrame) -> DataFrame:
+    """Per bookingid (NULL trips kept as one group): readings, deviation count, mean, max and M2.
+
+    M2 is the sum of squared distances from the trip mean. The trip table and the reading-level
+    threshold both come from this one aggregation, so the readings are scanned once for both.
+    """
+    return deviations.groupBy("bookingid").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("deviation").alias("dev_n"),
         F.avg("deviation").alias("mean_deviation"),
-        F.stddev_samp("deviation").alias("stddev_deviation"),
+        F.max("deviation").alias("max_deviation"),
+        (F.var_pop("deviation") * F.count("deviation")).alias("dev_m2"),
+    )
+
+
+def sigma_threshold_of(partials: DataFrame, k: float = SIGMA_K) -> DataFrame:
+    """Mean plus ``k`` sample standard deviations over all readings, from per-trip partials.
+
+    The groups are merged with the pairwise update of Chan et al.: the total M2 is the sum of the
+    group M2 plus ``n_i * (mean_i - mean)²``, which keeps the precision of a one-pass variance.
+    One row: readings_used, mean_deviation, stddev_deviation, threshold.
+    """
+    n = F.col("dev_n")
+    totals = partials.agg(
+        F.sum(n).alias("n"), F.sum(n * F.col("mean_deviation")).alias("s")
+    ).select(F.col("n"), (F.col("s") / F.col("n")).alias("mean"))
+    mean = totals.select("mean").scalar()
+    spread = partials.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("readings_used"),
+        F.sum(F.col("dev_m2") + n * (F.col("mean_deviation") - mean) * (F.col("mean_deviation") - mean)).alias("m2"),
+    )
+    std = F.when(F.col("readings_used") > 1, F.sqrt(F.col("m2") / (F.col("readings_used") - 1)))
+    return spread.select(
+        "readings_used",
+        mean.alias("mean_deviation"),
+        std.alias("stddev_deviation"),
     ).withColumn("threshold", F.col("mean_deviation") + F.lit(k) * F.col("stddev_deviation"))
 
 
-def trip_gyro_deviation(deviations: DataFrame) -> DataFrame:
+def sigma_threshold(deviations: DataFrame, k: float = SIGMA_K) -> DataFrame:
+    """One row over all readings: readings_used, mean_deviation, stddev_deviation, threshold."""
+    return sigma_threshold_of(trip_deviation_partials(deviations), k)
+
+
+def trips_of(partials: DataFrame) -> DataFrame:
     """Per non-NULL bookingid: readings, mean_deviation, max_deviation."""
-    return (
-        deviations.where(F.col("bookingid").isNotNull())
-        .groupBy("bookingid")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("deviation").alias("mean_deviation"),
-            F.max("deviation").alias("max_deviation"),
-        )
+    return partials.where(F.col("bookingid").isNotNull()).select(
+        "bookingid", "readings", "mean_deviation", "max_deviation"
     )
 
 
+def trip_gyro_deviation(deviations: DataFrame) -> DataFrame:
+    """Per non-NULL bookingid: readings, mean_deviation, max_deviation."""
+    return trips_of(trip_deviation_partials(deviations))
+
+
 def driver_gyro_deviation(trip_devs: DataFrame, trips: DataFrame) -> DataFrame:
     """Per non-NULL driver_id: trips_with_readings and the unweighted mean of trip deviations."""
     return (
@@ -250,7 +285,12 @@ def anomalous_trip_summary(trip_devs: DataFrame, trips: DataFrame, threshold: Co
 
 
 def gyro_analysis(sensor: DataFrame, centre: str = CENTRE_GLOBAL, k: float = SIGMA_K):
-    """(trip deviations, threshold column) for one centre mode."""
-    deviations = reading_deviation(sensor, centre)
-    threshold = sigma_threshold(deviations, k).select("threshold").scalar()
-    return trip_gyro_deviation(deviations), threshold
+    """(trip deviations, threshold column) for one centre mode.
+
+    The per-trip partials (one row per trip) are checkpointed, so the readings are scanned once for
+    the trip table and the threshold alike; each later use reads the stored trip rows.
+    """
+    checkpoint_dir(sensor.sparkSession)
+    partials = trip_deviation_partials(reading_deviation(sensor, centre)).checkpoint(eager=True)
+    threshold = sigma_threshold_of(partials, k).select("threshold").scalar()
+    return trips_of(partials), threshold

@@ -216,3 +216,21 @@ def test_exact_quartiles_of_empty_and_single_columns(spark):
     rows = {r["column_name"]: r for r in describe_numeric(df, ["x", "y"]).collect()}
     assert rows["x"]["count"] == 0 and rows["x"]["p50"] is None
     assert (rows["y"]["p25"], rows["y"]["p50"], rows["y"]["p75"]) == (2.5, 2.5, 2.5)
+
+
+def test_threshold_from_trip_partials_equals_the_reading_level_one(spark):
+    from cabsafe.plans.metrics import sigma_threshold_of, trip_deviation_partials
+
+    # One large group, singletons, a NULL trip and NULL deviations.
+    rng = np.random.default_rng(3)
+    rows = [(1, float(v)) for v in rng.normal(50, 5, 500)]
+    rows += [(b, float(v)) for b, v in zip(range(2, 40), rng.exponential(3, 38))]
+    rows += [(None, 7.5), (None, None), (5, None)]
+    df = spark.createDataFrame(rows, "bookingid long, deviation double")
+    got = sigma_threshold_of(trip_deviation_partials(df)).first()
+    values = np.array([v for _, v in rows if v is not None])
+    assert got["readings_used"] == len(values)
+    assert math.isclose(got["mean_deviation"], values.mean(), rel_tol=1e-12)
+    assert math.isclose(got["stddev_deviation"], values.std(ddof=1), rel_tol=1e-12)
+    one = sigma_threshold_of(trip_deviation_partials(df.where(F.col("bookingid") == 2))).first()
+    assert one["readings_used"] == 1 and one["stddev_deviation"] is None and one["threshold"] is None
