@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 MAX_CODES = 128
 
 
-def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Code dictionary of ``columns``: column_name, value, code."""
+def fit_codes(df: DataFrame, columns: Sequence[str], limit: int = MAX_CODES) -> DataFrame:
+    """Code dictionary of ``columns``: column_name, value, code.
+
+    The distinct values are counted first and a column with more than ``limit`` of them is refused,
+    so the numbering window, which sees all values of one column in one task, stays bounded.
+    """
     parts = []
     for c in columns:
         parts.append(
@@ -27,6 +31,9 @@ def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
+    largest = values.groupBy("column_name").count().agg(F.max("count")).first()[0]
+    if largest is not None and largest > limit:
+        raise ValueError(f"a code dictionary column has {largest} values, more than {limit}")
     ordered = Window.partitionBy("column_name").orderBy(F.col("value").asc())
     return values.select(
         "column_name", "value", (F.row_number().over(ordered) - 1).cast("int").alias("code")

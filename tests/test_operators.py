@@ -234,3 +234,15 @@ def test_threshold_from_trip_partials_equals_the_reading_level_one(spark):
     assert math.isclose(got["stddev_deviation"], values.std(ddof=1), rel_tol=1e-12)
     one = sigma_threshold_of(trip_deviation_partials(df.where(F.col("bookingid") == 2))).first()
     assert one["readings_used"] == 1 and one["stddev_deviation"] is None and one["threshold"] is None
+
+
+def test_code_dictionary_refuses_too_many_values_before_numbering(spark):
+    import pytest
+
+    from cabsafe.operators.encoding import fit_codes
+
+    df = spark.createDataFrame([(f"brand {i}",) for i in range(6)] + [(None,)], "car_brand string")
+    codes = {r["value"]: r["code"] for r in fit_codes(df, ["car_brand"], limit=6).collect()}
+    assert codes == {f"brand {i}": i for i in range(6)}
+    with pytest.raises(ValueError):
+        fit_codes(df, ["car_brand"], limit=5)
