@@ -606,6 +606,66 @@ SELECT d.driver_id, coalesce(tc.trips, 0) AS trips, coalesce(tc.dangerous_trips,
        CAST(tc.label_sum AS DOUBLE) / tc.trips * 100 AS percent_danger
 FROM loaded_drivers d LEFT JOIN tc ON d.driver_id = tc.driver_id LEFT JOIN rc ON d.driver_id = rc.driver_id"""
 
+def _histogram_sql(ctes: str, values: str, bins: int) -> str:
+    """Equal-width bins from minimum to maximum (widened by 0.5 each way when equal); the last bin is
+    closed. ``values`` is a query with one column ``x``."""
+    return f"""WITH {ctes},
+hv AS (SELECT CAST(x AS DOUBLE) AS x FROM ({values}) WHERE x IS NOT NULL),
+hr AS (
+    SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS low,
+           CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS high
+    FROM hv
+),
+hb AS (
+    SELECT CAST(b.range AS INT) AS bin,
+           low + CAST(b.range AS DOUBLE) * ((high - low) / {float(bins)}) AS bin_low,
+           low + CAST(b.range + 1 AS DOUBLE) * ((high - low) / {float(bins)}) AS bin_high,
+           b.range = {bins - 1} AS last_bin
+    FROM range({bins}) b, hr WHERE low IS NOT NULL
+)
+SELECT hb.bin, hb.bin_low, hb.bin_high, count(hv.x) AS count
+FROM hb LEFT JOIN hv ON hv.x >= hb.bin_low AND (hv.x < hb.bin_high OR hb.last_bin)
+GROUP BY hb.bin, hb.bin_low, hb.bin_high"""
+
+
+EXPERIENCE_HISTOGRAM_SQL = _histogram_sql(
+    _CURATED_DRIVERS_CTE, "SELECT no_of_years_driving_exp AS x FROM curated", 20
+)
+MODEL_YEAR_HISTOGRAM_SQL = _histogram_sql(_CURATED_DRIVERS_CTE, "SELECT car_model_year AS x FROM curated", 30)
+BOOKINGS_PER_DRIVER_HISTOGRAM_SQL = _histogram_sql(
+    LOADED_TABLES_SQL,
+    "SELECT count(*) AS x FROM loaded_trips WHERE driver_id IS NOT NULL GROUP BY driver_id",
+    20,
+)
+TRIP_ACCURACY_HISTOGRAM_SQL = _histogram_sql(
+    _CURATED_READINGS_CTE, "SELECT avg(accuracy) AS x FROM curated GROUP BY bookingid", 20
+)
+TRIP_DURATION_HISTOGRAM_SQL = _histogram_sql(
+    _CURATED_READINGS_CTE, "SELECT max(sec) AS x FROM curated GROUP BY bookingid", 20
+)
+
+TRIP_PROFILE_SQL = f"""WITH {_CURATED_READINGS_CTE}, {LOADED_TABLES_SQL.strip()},
+trip_labels AS (SELECT bookingid, coalesce(label <> 0, true) AS label FROM loaded_trips)
+SELECT c.bookingid, count(*) AS readings, CAST(min(c.sec) AS DOUBLE) AS first_sec,
+       CAST(max(c.sec) AS DOUBLE) AS last_sec, avg(c.speed) AS mean_speed_kmh, max(c.speed) AS max_speed_kmh,
+       max(c.total_acceleration) AS max_total_acceleration, avg(c.accuracy) AS mean_accuracy,
+       any_value(t.label) AS label
+FROM curated c LEFT JOIN trip_labels t ON c.bookingid = t.bookingid
+GROUP BY c.bookingid"""
+
+# The numeric curated driver columns that are correlated.
+DRIVER_CORRELATION_COLUMNS = ("driver_id", "no_of_years_driving_exp", "car_model_year", "driver_rating", "age")
+
+DRIVER_CORRELATIONS_SQL = f"""WITH {_CURATED_DRIVERS_CTE}
+SELECT column_a, column_b, CAST(corr AS DOUBLE) AS corr FROM (""" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+       CASE WHEN '{a}' = '{b}' THEN CASE WHEN var_pop({a}::DOUBLE) > 0 THEN 1.0 END
+            ELSE corr({b}::DOUBLE, {a}::DOUBLE) END AS corr
+FROM curated"""
+    for a in DRIVER_CORRELATION_COLUMNS
+    for b in DRIVER_CORRELATION_COLUMNS
+) + ")"
+
 SORT_READINGS_SQL = "SELECT * FROM sensor ORDER BY bookingid NULLS LAST, sec NULLS LAST, sensor_id"
 
 ORACLE_SQL = {
@@ -666,4 +726,11 @@ ORACLE_SQL = {
     "sensor_column_maxima": SENSOR_COLUMN_MAXIMA_SQL,
     "trip_mean_accuracy": TRIP_MEAN_ACCURACY_SQL,
     "trip_duration": TRIP_DURATION_SQL,
+    "trip_profile": TRIP_PROFILE_SQL,
+    "driver_correlations": DRIVER_CORRELATIONS_SQL,
+    "experience_histogram": EXPERIENCE_HISTOGRAM_SQL,
+    "model_year_histogram": MODEL_YEAR_HISTOGRAM_SQL,
+    "bookings_per_driver_histogram": BOOKINGS_PER_DRIVER_HISTOGRAM_SQL,
+    "trip_accuracy_histogram": TRIP_ACCURACY_HISTOGRAM_SQL,
+    "trip_duration_histogram": TRIP_DURATION_HISTOGRAM_SQL,
 }
