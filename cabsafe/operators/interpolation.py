@@ -40,11 +40,20 @@ def interpolate_linear(
     numbered = number_rows(
         df, [F.col(key).asc_nulls_last(), *order], name="_ip_pos", partitions=partitions
     )
+    # Plain, non-NULL group columns (value and NULL flag) let the final join match on equality and
+    # reuse the partitioning of the window step instead of shuffling the rows again.
+    key_type = df.schema[key].dataType
     rows = numbered.withColumns(
         {c: F.col(c).cast("double") for c in columns}
-    ).withColumn("_ip_blk", F.floor((F.col("_ip_pos") - 1) / F.lit(block_rows)))
+    ).withColumns(
+        {
+            "_ip_blk": F.floor((F.col("_ip_pos") - 1) / F.lit(block_rows)),
+            "_ip_k": F.coalesce(F.col(key), F.lit(0).cast(key_type)),
+            "_ip_n": F.col(key).isNull(),
+        }
+    )
 
-    group = [key, "_ip_blk"]
+    group = ["_ip_k", "_ip_n", "_ip_blk"]
     forward = (
         Window.partitionBy(*group)
         .orderBy(F.col("_ip_pos").asc())
@@ -77,12 +86,12 @@ def interpolate_linear(
         ]
     summary = rows.groupBy(*group).agg(*summary_aggs)
     earlier = (
-        Window.partitionBy(key)
+        Window.partitionBy("_ip_k", "_ip_n")
         .orderBy(F.col("_ip_blk").asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     later = (
-        Window.partitionBy(key)
+        Window.partitionBy("_ip_k", "_ip_n")
         .orderBy(F.col("_ip_blk").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -94,7 +103,7 @@ def interpolate_linear(
         carries[f"_ip_cnp_{c}"] = F.last(F.col(f"_ip_fp_{c}"), ignorenulls=True).over(later)
     carried = summary.select(*group, *[e.alias(n) for n, e in carries.items()])
 
-    joined = _join_carries(scanned, carried, key)
+    joined = scanned.join(carried, on=group, how="left")
 
     filled = {}
     for c in columns:
@@ -116,10 +125,3 @@ def interpolate_linear(
         )
     helper = [c for c in joined.columns if c.startswith("_ip_")]
     return joined.withColumns(filled).drop(*helper)
-
-
-def _join_carries(scanned: DataFrame, carried: DataFrame, key: str) -> DataFrame:
-    """Attach the carried neighbour values to every row of the same (group, block); NULL keys match."""
-    right = carried.withColumnRenamed(key, "_ip_key").withColumnRenamed("_ip_blk", "_ip_rblk")
-    cond = [scanned[key].eqNullSafe(right["_ip_key"]), scanned["_ip_blk"] == right["_ip_rblk"]]
-    return scanned.join(right, on=cond, how="left").drop("_ip_key", "_ip_rblk")
