@@ -22,10 +22,12 @@ def _range(values: DataFrame) -> tuple[Column, Column]:
     stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     equal = F.col("lo") == F.col("hi")
     bounds = stats.select(
-        F.when(equal, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("low"),
-        F.when(equal, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("high"),
-    )
-    return bounds.select("low").scalar(), bounds.select("high").scalar()
+        F.struct(
+            F.when(equal, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("low"),
+            F.when(equal, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("high"),
+        )
+    ).scalar()
+    return bounds.getField("low"), bounds.getField("high")
 
 
 def histogram(df: DataFrame, column: str | Column, bins: int) -> DataFrame:
@@ -75,15 +77,14 @@ def density_curve(df: DataFrame, column: str | Column, bins: int, points: int =
     values = _values(df, column)
     counted = values.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
     stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("x").alias("sd"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
-    )
-    n = stats.select("n").scalar()
-    sd = stats.select("sd").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.stddev_samp("x").alias("sd"),
+            F.min("x").alias("lo"),
+            F.max("x").alias("hi"),
+        )
+    ).scalar()
+    n, sd, lo, hi = (stats.getField(f) for f in ("n", "sd", "lo", "hi"))
     # NULL bandwidth for fewer than two values or zero spread: such columns get no curve.
     h = F.when(sd > 0, sd * F.pow(n.cast("double"), F.lit(-0.2)))
     step = (hi - lo) / F.lit(float(points - 1))

@@ -127,14 +127,17 @@ def danger_score(averages: DataFrame, corrected: bool) -> DataFrame:
         any_null = any_null | m.isNull()
     if not corrected:
         return averages.withColumn("score", F.when(~any_null, F.lit(0.0)))
+    # One scalar subquery holds every range, so the trip averages are aggregated once for all terms.
     ranges = averages.agg(
-        *[F.min(m).alias(f"lo{i}") for i, m in enumerate(means)],
-        *[F.max(m).alias(f"hi{i}") for i, m in enumerate(means)],
-    )
+        F.struct(
+            *[F.min(m).alias(f"lo{i}") for i, m in enumerate(means)],
+            *[F.max(m).alias(f"hi{i}") for i, m in enumerate(means)],
+        ).alias("r")
+    ).scalar()
     total = F.lit(0.0)
     for i, m in enumerate(means):
-        lo = ranges.select(f"lo{i}").scalar()
-        hi = ranges.select(f"hi{i}").scalar()
+        lo = ranges.getField(f"lo{i}")
+        hi = ranges.getField(f"hi{i}")
         total = total + F.when(hi == lo, F.lit(0.0)).otherwise((m - lo) / (hi - lo))
     return averages.withColumn("score", F.when(~any_null, total))
 
@@ -187,16 +190,16 @@ def gyro_centre(sensor: DataFrame, centre: str = CENTRE_GLOBAL) -> DataFrame:
 
 def reading_deviation(sensor: DataFrame, centre: str = CENTRE_GLOBAL) -> DataFrame:
     """Every reading with ``deviation``, its distance from the centre (a scalar subquery)."""
-    c = gyro_centre(sensor, centre)
+    c = gyro_centre(sensor, centre).select(F.struct("centre_x", "centre_y", "centre_z")).scalar()
     return sensor.withColumn(
         "deviation",
         gyro_deviation(
             "gyro_x",
             "gyro_y",
             "gyro_z",
-            c.select("centre_x").scalar(),
-            c.select("centre_y").scalar(),
-            c.select("centre_z").scalar(),
+            c.getField("centre_x"),
+            c.getField("centre_y"),
+            c.getField("centre_z"),
         ),
     )
 
