@@ -141,7 +141,7 @@ def order_statistics(
     ranks: dict[int, list[int]],
     bounds: dict[int, tuple[float, float, int]],
     buckets: int = 1024,
-    gather_limit: int = 50_000,
+    gather_limit: int = 100_000,
 ) -> dict[tuple[int, int], float]:
     """Exact order statistics of DOUBLE columns by narrowing value brackets, without a sort.
 
