@@ -425,16 +425,18 @@ def driver_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def driver_safety_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     drivers, trips, sensor = loaded_tables(spark, source_dir)
+    checkpoint_dir(spark)
+    facts = metrics.trip_facts(sensor).checkpoint(eager=True)
     rates = metrics.danger_rate(trips).select("driver_id", "trips", "percent_danger")
-    levels = metrics.driver_danger_level(metrics.trip_danger_rank(trips, sensor, True)).select(
-        "driver_id", "danger_level"
-    )
-    trip_devs, threshold = metrics.gyro_analysis(sensor)
+    levels = metrics.driver_danger_level(
+        metrics.trip_danger_rank(trips, sensor, True, facts=facts)
+    ).select("driver_id", "danger_level")
+    trip_devs, threshold = metrics.gyro_analysis(sensor, facts=facts)
     devs = metrics.driver_gyro_deviation(trip_devs, trips).select("driver_id", "mean_trip_deviation")
     anomalous = metrics.anomalous_trip_summary(trip_devs, trips, threshold).select(
         "driver_id", "anomalous_trips"
     )
-    accuracy = metrics.driver_reading_totals(trips, sensor).select(
+    accuracy = metrics.driver_reading_totals(trips, sensor, facts).select(
         "driver_id", metrics.accuracy_band().alias("accuracy_category")
     )
     return (

@@ -41,28 +41,56 @@ def driver_danger_rate(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     return danger_rate(trips).join(drivers.select("driver_id"), "driver_id", "left_semi")
 
 
-def trip_reading_totals(sensor: DataFrame) -> DataFrame:
-    """Per non-NULL bookingid: reading count and the sums and counts the reports average."""
+def trip_facts(sensor: DataFrame) -> DataFrame:
+    """Per bookingid (readings without a trip kept as one group): every per-trip sum and count.
+
+    One aggregation over the readings serves the trip totals, the trip means of the ten measures
+    and the gyroscope centres, so jobs that need several of them scan the readings once. Columns:
+    readings; ``s_<m>`` (DOUBLE sum) and ``n_<m>`` (count) per measure; net_sum, net_n; acc_sum and
+    sec_sum as exact decimal sums.
+    """
     net = net_acceleration("acc_x", "acc_y", "acc_z")
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    for m in TRIP_MEASURES:
+        x = F.col(m).cast("double")
+        aggs += [F.sum(x).alias(f"s_{m}"), F.count(x).alias(f"n_{m}")]
+    aggs += [
+        F.sum(net).alias("net_sum"),
+        F.count(net).alias("net_n"),
+        F.sum("accuracy").alias("acc_sum"),
+        F.sum("sec").alias("sec_sum"),
+    ]
+    return sensor.groupBy("bookingid").agg(*aggs)
+
+
+def _facts(sensor: DataFrame | None, facts: DataFrame | None) -> DataFrame:
+    return facts if facts is not None else trip_facts(sensor)
+
+
+def trip_reading_totals(sensor: DataFrame | None, facts: DataFrame | None = None) -> DataFrame:
+    """Per non-NULL bookingid: reading count and the sums and counts the reports average."""
     return (
-        sensor.where(F.col("bookingid").isNotNull())
-        .groupBy("bookingid")
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.sum(net).alias("net_sum"),
-            F.count(net).alias("net_n"),
-            F.sum("speed").alias("speed_sum"),
-            F.count("speed").alias("speed_n"),
-            F.sum("accuracy").alias("acc_sum"),
-            F.count("accuracy").alias("acc_n"),
-            F.sum("sec").alias("sec_sum"),
+        _facts(sensor, facts)
+        .where(F.col("bookingid").isNotNull())
+        .select(
+            "bookingid",
+            "readings",
+            "net_sum",
+            "net_n",
+            F.col("s_speed").alias("speed_sum"),
+            F.col("n_speed").alias("speed_n"),
+            "acc_sum",
+            F.col("n_accuracy").alias("acc_n"),
+            "sec_sum",
         )
     )
 
 
-def driver_reading_totals(trips: DataFrame, sensor: DataFrame) -> DataFrame:
+def driver_reading_totals(
+    trips: DataFrame, sensor: DataFrame | None, facts: DataFrame | None = None
+) -> DataFrame:
     """Per non-NULL driver_id with readings: the trip totals summed over the driver's trips."""
-    per_trip = trip_reading_totals(sensor).join(
+    per_trip = trip_reading_totals(sensor, facts).join(
         trips.select("bookingid", "driver_id").where(F.col("driver_id").isNotNull()), "bookingid"
     )
     return per_trip.groupBy("driver_id").agg(
@@ -104,12 +132,20 @@ def driver_accuracy_profile(drivers: DataFrame, trips: DataFrame, sensor: DataFr
 # ---------------------------------------------------------------- danger ranking
 
 
-def trip_averages(trips: DataFrame, sensor: DataFrame) -> DataFrame:
+def trip_averages(
+    trips: DataFrame, sensor: DataFrame | None, facts: DataFrame | None = None
+) -> DataFrame:
     """Means of the ten raw measures per trip with label 1 and at least one reading."""
     means = (
-        sensor.where(F.col("bookingid").isNotNull())
-        .groupBy("bookingid")
-        .agg(*[F.avg(F.col(m).cast("double")).alias(f"avg_{m}") for m in TRIP_MEASURES])
+        _facts(sensor, facts)
+        .where(F.col("bookingid").isNotNull())
+        .select(
+            "bookingid",
+            *[
+                F.try_divide(F.col(f"s_{m}"), F.col(f"n_{m}").cast("double")).alias(f"avg_{m}")
+                for m in TRIP_MEASURES
+            ],
+        )
     )
     dangerous = trips.where(F.col("label") == 1).select("bookingid", "driver_id")
     return means.join(dangerous, "bookingid")
@@ -142,9 +178,11 @@ def danger_score(averages: DataFrame, corrected: bool) -> DataFrame:
     return averages.withColumn("score", F.when(~any_null, total))
 
 
-def trip_danger_rank(trips: DataFrame, sensor: DataFrame, corrected: bool = True) -> DataFrame:
+def trip_danger_rank(
+    trips: DataFrame, sensor: DataFrame | None, corrected: bool = True, facts: DataFrame | None = None
+) -> DataFrame:
     """bookingid, driver_id, score, danger_level: rank 1 to k, score descending (NULL last), then key."""
-    scored = danger_score(trip_averages(trips, sensor), corrected).select(
+    scored = danger_score(trip_averages(trips, sensor, facts), corrected).select(
         "bookingid", "driver_id", "score"
     )
     return number_rows(
@@ -169,12 +207,27 @@ def driver_danger_level(ranked: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- gyroscope deviation
 
 
-def gyro_centre(sensor: DataFrame, centre: str = CENTRE_GLOBAL) -> DataFrame:
+def gyro_centre(
+    sensor: DataFrame, centre: str = CENTRE_GLOBAL, facts: DataFrame | None = None
+) -> DataFrame:
     """One row: centre_x, centre_y, centre_z.
 
     ``global`` averages all readings; ``last_trip`` averages the readings of the highest bookingid
-    that has readings. Each axis skips its NULLs.
+    that has readings. Each axis skips its NULLs. Given the trip facts, the centre is merged from
+    their per-trip sums and counts instead of reading the readings again.
     """
+    if facts is not None:
+        rows = facts
+        if centre == CENTRE_LAST_TRIP:
+            rows = facts.where(F.col("bookingid") == facts.agg(F.max("bookingid")).scalar())
+        elif centre != CENTRE_GLOBAL:
+            raise ValueError(f"unknown centre {centre!r}")
+        return rows.agg(
+            *[
+                F.try_divide(F.sum(f"s_gyro_{a}"), F.sum(f"n_gyro_{a}").cast("double")).alias(f"centre_{a}")
+                for a in ("x", "y", "z")
+            ]
+        )
     readings = sensor
     if centre == CENTRE_LAST_TRIP:
         last = sensor.agg(F.max("bookingid")).scalar()
@@ -188,9 +241,11 @@ def gyro_centre(sensor: DataFrame, centre: str = CENTRE_GLOBAL) -> DataFrame:
     )
 
 
-def reading_deviation(sensor: DataFrame, centre: str = CENTRE_GLOBAL) -> DataFrame:
+def reading_deviation(
+    sensor: DataFrame, centre: str = CENTRE_GLOBAL, facts: DataFrame | None = None
+) -> DataFrame:
     """Every reading with ``deviation``, its distance from the centre (a scalar subquery)."""
-    c = gyro_centre(sensor, centre).select(F.struct("centre_x", "centre_y", "centre_z")).scalar()
+    c = gyro_centre(sensor, centre, facts).select(F.struct("centre_x", "centre_y", "centre_z")).scalar()
     return sensor.withColumn(
         "deviation",
         gyro_deviation(
@@ -287,13 +342,15 @@ def anomalous_trip_summary(trip_devs: DataFrame, trips: DataFrame, threshold: Co
     )
 
 
-def gyro_analysis(sensor: DataFrame, centre: str = CENTRE_GLOBAL, k: float = SIGMA_K):
+def gyro_analysis(
+    sensor: DataFrame, centre: str = CENTRE_GLOBAL, k: float = SIGMA_K, facts: DataFrame | None = None
+):
     """(trip deviations, threshold column) for one centre mode.
 
     The per-trip partials (one row per trip) are checkpointed, so the readings are scanned once for
     the trip table and the threshold alike; each later use reads the stored trip rows.
     """
     checkpoint_dir(sensor.sparkSession)
-    partials = trip_deviation_partials(reading_deviation(sensor, centre)).checkpoint(eager=True)
+    partials = trip_deviation_partials(reading_deviation(sensor, centre, facts)).checkpoint(eager=True)
     threshold = sigma_threshold_of(partials, k).select("threshold").scalar()
     return trips_of(partials), threshold
