@@ -241,21 +241,18 @@ def gyro_centre(
     )
 
 
+def _centre_fields(sensor: DataFrame, centre: str, facts: DataFrame | None) -> tuple[Column, Column, Column]:
+    """The three centre coordinates as fields of one struct-valued scalar subquery."""
+    c = gyro_centre(sensor, centre, facts).select(F.struct("centre_x", "centre_y", "centre_z")).scalar()
+    return c.getField("centre_x"), c.getField("centre_y"), c.getField("centre_z")
+
+
 def reading_deviation(
     sensor: DataFrame, centre: str = CENTRE_GLOBAL, facts: DataFrame | None = None
 ) -> DataFrame:
     """Every reading with ``deviation``, its distance from the centre (a scalar subquery)."""
-    c = gyro_centre(sensor, centre, facts).select(F.struct("centre_x", "centre_y", "centre_z")).scalar()
     return sensor.withColumn(
-        "deviation",
-        gyro_deviation(
-            "gyro_x",
-            "gyro_y",
-            "gyro_z",
-            c.getField("centre_x"),
-            c.getField("centre_y"),
-            c.getField("centre_z"),
-        ),
+        "deviation", gyro_deviation("gyro_x", "gyro_y", "gyro_z", *_centre_fields(sensor, centre, facts))
     )
 
 
@@ -342,15 +339,57 @@ def anomalous_trip_summary(trip_devs: DataFrame, trips: DataFrame, threshold: Co
     )
 
 
+def deviation_partials_by_centre(
+    sensor: DataFrame, centres: tuple[str, ...], facts: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Per-trip deviation partials for several centre modes from one pass over the readings.
+
+    Each reading gets one deviation per centre, and one aggregation per trip computes the
+    ``trip_deviation_partials`` columns of every mode; the result (one row per trip) is
+    checkpointed, and each mode's partials are a projection of it.
+    """
+    checkpoint_dir(sensor.sparkSession)
+    devs = sensor.select(
+        "bookingid",
+        *[
+            gyro_deviation("gyro_x", "gyro_y", "gyro_z", *_centre_fields(sensor, c, facts)).alias(f"dev_{i}")
+            for i, c in enumerate(centres)
+        ],
+    )
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    for i in range(len(centres)):
+        d = F.col(f"dev_{i}")
+        aggs += [
+            F.count(d).alias(f"dev_n_{i}"),
+            F.avg(d).alias(f"mean_deviation_{i}"),
+            F.max(d).alias(f"max_deviation_{i}"),
+            (F.var_pop(d) * F.count(d)).alias(f"dev_m2_{i}"),
+        ]
+    stored = devs.groupBy("bookingid").agg(*aggs).checkpoint(eager=True)
+    return {
+        c: stored.select(
+            "bookingid",
+            "readings",
+            *[F.col(f"{n}_{i}").alias(n) for n in ("dev_n", "mean_deviation", "max_deviation", "dev_m2")],
+        )
+        for i, c in enumerate(centres)
+    }
+
+
 def gyro_analysis(
-    sensor: DataFrame, centre: str = CENTRE_GLOBAL, k: float = SIGMA_K, facts: DataFrame | None = None
+    sensor: DataFrame,
+    centre: str = CENTRE_GLOBAL,
+    k: float = SIGMA_K,
+    facts: DataFrame | None = None,
+    partials: DataFrame | None = None,
 ):
     """(trip deviations, threshold column) for one centre mode.
 
     The per-trip partials (one row per trip) are checkpointed, so the readings are scanned once for
-    the trip table and the threshold alike; each later use reads the stored trip rows.
+    the trip table and the threshold alike; each later use reads the stored trip rows. Partials made
+    for several modes at once (``deviation_partials_by_centre``) may be passed in.
     """
-    checkpoint_dir(sensor.sparkSession)
-    partials = trip_deviation_partials(reading_deviation(sensor, centre, facts)).checkpoint(eager=True)
+    if partials is None:
+        partials = deviation_partials_by_centre(sensor, (centre,), facts)[centre]
     threshold = sigma_threshold_of(partials, k).select("threshold").scalar()
     return trips_of(partials), threshold
