@@ -285,9 +285,10 @@ def trip_danger_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def driver_danger_level(spark: SparkSession, source_dir: str) -> DataFrame:
     _, trips, sensor = loaded_tables(spark, source_dir)
+    facts = metrics.stored_trip_facts(sensor)
     parts = []
     for mode, corrected in (("as_written", False), ("corrected", True)):
-        levels = metrics.driver_danger_level(metrics.trip_danger_rank(trips, sensor, corrected))
+        levels = metrics.driver_danger_level(metrics.trip_danger_rank(trips, sensor, corrected, facts))
         parts.append(levels.select(F.lit(mode).alias("mode"), "driver_id", "ranked_trips", "danger_level"))
     return parts[0].unionByName(parts[1])
 
@@ -425,8 +426,7 @@ def driver_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def driver_safety_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     drivers, trips, sensor = loaded_tables(spark, source_dir)
-    checkpoint_dir(spark)
-    facts = metrics.trip_facts(sensor).checkpoint(eager=True)
+    facts = metrics.stored_trip_facts(sensor)
     rates = metrics.danger_rate(trips).select("driver_id", "trips", "percent_danger")
     levels = metrics.driver_danger_level(
         metrics.trip_danger_rank(trips, sensor, True, facts=facts)

@@ -63,6 +63,16 @@ def trip_facts(sensor: DataFrame) -> DataFrame:
     return sensor.groupBy("bookingid").agg(*aggs)
 
 
+def stored_trip_facts(sensor: DataFrame) -> DataFrame:
+    """``trip_facts`` written once to the checkpoint folder (one row per trip).
+
+    For work that runs several Spark jobs over the trip facts (sampled range partitioning, scalar
+    subqueries, checkpoints), so that each job reads the stored trip rows instead of the readings.
+    """
+    checkpoint_dir(sensor.sparkSession)
+    return trip_facts(sensor).checkpoint(eager=True)
+
+
 def _facts(sensor: DataFrame | None, facts: DataFrame | None) -> DataFrame:
     return facts if facts is not None else trip_facts(sensor)
 
@@ -181,7 +191,12 @@ def danger_score(averages: DataFrame, corrected: bool) -> DataFrame:
 def trip_danger_rank(
     trips: DataFrame, sensor: DataFrame | None, corrected: bool = True, facts: DataFrame | None = None
 ) -> DataFrame:
-    """bookingid, driver_id, score, danger_level: rank 1 to k, score descending (NULL last), then key."""
+    """bookingid, driver_id, score, danger_level: rank 1 to k, score descending (NULL last), then key.
+
+    Ranking runs several jobs (range sampling, checkpoint, offsets), so the trip facts are stored
+    first when none are given.
+    """
+    facts = facts if facts is not None else stored_trip_facts(sensor)
     scored = danger_score(trip_averages(trips, sensor, facts), corrected).select(
         "bookingid", "driver_id", "score"
     )
