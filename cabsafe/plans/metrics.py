@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabsafe.functions import accuracy_category, gyro_deviation, net_acceleration, percent_ratio
+from cabsafe.functions import gyro_deviation, net_acceleration, percent_ratio
 from cabsafe.operators.numbering import number_rows
 from cabsafe.schemas import TRIP_MEASURES
 from cabsafe.session import checkpoint_dir
