@@ -70,9 +70,15 @@ def filter_trips_by_mean(readings: DataFrame, column: str, limit: float) -> Data
     return kept.select(*readings.columns)
 
 
-def good_trips(timed: DataFrame) -> DataFrame:
+def timed_trip_stats(sensor: DataFrame) -> DataFrame:
+    """Per non-NULL trip: sums and counts of sec and accuracy over its timed readings."""
+    return trip_mean_stats(drop_untimed(sensor).where(F.col("bookingid").isNotNull()))
+
+
+def good_trips(timed: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Keys of timed trips with mean sec below 2500 and mean accuracy below 60."""
-    stats = trip_mean_stats(timed.where(F.col("bookingid").isNotNull()))
+    if stats is None:
+        stats = trip_mean_stats(timed.where(F.col("bookingid").isNotNull()))
     return stats.where(
         mean_below("sec_sum", "sec_n", TRIP_MEAN_SEC_LIMIT)
         & mean_below("acc_sum", "acc_n", TRIP_MEAN_ACCURACY_LIMIT)
@@ -84,17 +90,20 @@ def plausible_speed(c: Column) -> Column:
     return (c > F.lit(SPEED_LOW)) & (c < F.lit(SPEED_HIGH))
 
 
-def sensor_drop_outliers(sensor: DataFrame) -> DataFrame:
-    """Readings that pass every cleaning rule, speed in km/h; accuracy and sec become DOUBLE."""
+def sensor_drop_outliers(sensor: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Readings that pass every cleaning rule, speed in km/h; accuracy and sec become DOUBLE.
+
+    ``stats`` may carry precomputed ``timed_trip_stats`` of the same readings.
+    """
     timed = drop_untimed(sensor)
-    kept = timed.join(good_trips(timed), "bookingid", "left_semi").where(
+    kept = timed.join(good_trips(timed, stats), "bookingid", "left_semi").where(
         plausible_speed(F.col("speed"))
     )
     converted = {"speed": speed_to_kmh("speed"), "accuracy": F.col("accuracy").cast("double"), "sec": F.col("sec").cast("double")}
     return kept.select(*[converted.get(c, F.col(c)).alias(c) for c in _RAW_COLUMNS])
 
 
-def reading_drop_reasons(sensor: DataFrame) -> DataFrame:
+def reading_drop_reasons(sensor: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Readings removed by outlier removal with the first rule that removed them.
 
     Rules, each applied to the survivors of the ones before: null_sec, sec_too_large, trip_mean_sec,
@@ -103,8 +112,8 @@ def reading_drop_reasons(sensor: DataFrame) -> DataFrame:
     timed_rule = (
         F.when(F.col("sec").isNull(), "null_sec").when(F.col("sec") >= F.lit(MAX_SEC), "sec_too_large")
     )
-    timed = drop_untimed(sensor)
-    stats = trip_mean_stats(timed.where(F.col("bookingid").isNotNull()))
+    if stats is None:
+        stats = timed_trip_stats(sensor)
     flagged = sensor.join(stats, "bookingid", "left")
     reason = (
         timed_rule.when(
@@ -148,9 +157,11 @@ def sensor_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def curate_sensors(sensor: DataFrame, partitions: int | None = None) -> DataFrame:
+def curate_sensors(
+    sensor: DataFrame, partitions: int | None = None, stats: DataFrame | None = None
+) -> DataFrame:
     """Cleaned, gap-filled readings with derived features, in the curated schema."""
-    cleaned = sensor_drop_outliers(sensor)
+    cleaned = sensor_drop_outliers(sensor, stats)
     filled = interpolate_trip_gaps(cleaned, partitions=partitions)
     return sensor_features(filled).select(
         *_RAW_COLUMNS, "hours", "total_acceleration"
