@@ -35,7 +35,7 @@ def shingles(text: str | None, cache: dict[str, int]) -> np.ndarray:
         return np.zeros(0, np.int64)
     if len(cache) > CACHED_WORDS:
         cache.clear()
-    for word in set(words) - cache.keys():
+    for word in {w for w in words if w not in cache}:
         cache[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
     h = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
     n, k = max(1, len(h) - SHINGLE + 1), min(SHINGLE, len(h))
