@@ -62,7 +62,9 @@ def learn_insults(labelled: DataFrame) -> list[str]:
     Candidates occur in at least five different toxic texts, and 20 times as often there as in others.
     Taken are those that explain toxic texts which no stronger one explains, and those as frequent.
     """
-    sample = labelled.where("text is not null and toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
+    known = labelled.where("text is not null and toxic in (0, 1)")
+    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
+    sample = known.join(chosen, "doc_id", "left_semi")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     stems = F.flatten(F.transform(F.filter(words, lambda w: F.length(w) >= 4), lambda w: F.array(
         F.concat(w, F.lit("$")), *(F.substring(w, 1, n) for n in (4, 5, 6)))))
