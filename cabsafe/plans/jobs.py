@@ -2,8 +2,8 @@
 
 Raw tables are read with their declared schemas and loaded under the key rules of
 ``cabsafe.sources.loads`` wherever a job works on loaded data. The reporting date comes from
-``cabsafe.asOf`` (default 2024-01-01, see ``cabsafe.session``); stored output goes under the folder of
-``cabsafe.store.dir`` (default: the warehouse folder).
+``spark.cabsafe.asOf`` (default 2024-01-01, see ``cabsafe.session``); stored output goes under the folder of
+``spark.cabsafe.store.dir`` (default: the warehouse folder).
 """
 
 from __future__ import annotations
@@ -487,8 +487,9 @@ def run_profiling(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curate and store the tables, then profile the stored copies."""
     drivers, trips, sensor = loaded_tables(spark, source_dir)
     curated_base = _run_base(spark, "curated")
-    pipelines.run_etl(spark, drivers, trips, sensor, curated_base, as_of_date(spark)).count()
-    return pipelines.run_profiling(spark, curated_base, _run_base(spark, "profiles"))
+    run_id = new_run_id()
+    pipelines.run_etl(spark, drivers, trips, sensor, curated_base, as_of_date(spark), run_id).count()
+    return pipelines.run_profiling(spark, curated_base, _run_base(spark, "profiles"), run_id)
 
 
 def trip_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 # Reporting date the reports use when none is given, so that ages and car ages are reproducible.
 DEFAULT_AS_OF = "2024-01-01"
 
-STORE_DIR_CONF = "cabsafe.store.dir"
-AS_OF_CONF = "cabsafe.asOf"
+STORE_DIR_CONF = "spark.cabsafe.store.dir"
+AS_OF_CONF = "spark.cabsafe.asOf"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -34,7 +34,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Folder under which jobs store their tables: the argument, ``cabsafe.store.dir``, or the warehouse."""
+    """Folder under which jobs store their tables: the argument, ``spark.cabsafe.store.dir``, or the warehouse."""
     if out_dir:
         return out_dir.rstrip("/")
     configured = spark.conf.get(STORE_DIR_CONF, None)
@@ -44,7 +44,7 @@ def store_dir(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 def as_of_date(spark: SparkSession, as_of: str | _dt.date | None = None) -> str:
-    """Reporting date as ``YYYY-MM-DD``: the argument, ``cabsafe.asOf``, or the default date."""
+    """Reporting date as ``YYYY-MM-DD``: the argument, ``spark.cabsafe.asOf``, or the default date."""
     if as_of is None:
         as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
     if isinstance(as_of, _dt.date):
