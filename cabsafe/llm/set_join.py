@@ -7,70 +7,105 @@ follow from a leader's answers are skipped when the rest of the list is compared
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabsafe.llm.decontamination import lower_ascii
-
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SHINGLE = 5
 #: Most frequent shingles that the order of rarity knows; it decides speed only.
 KNOWN_FREQUENT = 200_000
-CACHED_WORDS = 1_000_000
+#: Pairs of one document that are compared in one group; those of more partners are spread.
+PARTNERS = 256
+#: Bits that summarise a set before whole sets are compared.
+PARITY_BITS = 1024
+#: Bits of the filter that picks texts for the exact comparison; its false hits only cost time.
+FILTER_BITS = 1 << 26
+#: Bytes hashed at once; longer words count by their digest.
+BLOCK = 1 << 16
+TEXTS = 64
+_FOLD = bytes(32 if b in b" \t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+_BASE = 0xD1342543DE82EF95
 
 
-def shingles(text: str | None, cache: dict[str, int]) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles; fewer than five words are one shingle."""
-    import xxhash
-
-    words = WORD.findall(lower_ascii(text or ""))
-    if not words:
-        return np.zeros(0, np.int64)
-    if len(cache) > CACHED_WORDS:
-        cache.clear()
-    for word in {w for w in words if w not in cache}:
-        cache[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-    h = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
-    n, k = max(1, len(h) - SHINGLE + 1), min(SHINGLE, len(h))
-    total = np.full(n, k, np.uint64)
-    for i in range(k):
-        total = (total ^ h[i : i + n]) * _FACTORS[i]
-        total ^= total >> np.uint64(29)
-    return np.unique(total.view(np.int64))
+def _powers(base: int) -> np.ndarray:
+    powers = np.full(2 * BLOCK + 1, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
-def _shingle_sets(texts: pd.Series) -> pd.Series:
-    cache: dict[str, int] = {}
-    return pd.Series([shingles(t, cache) for t in texts])
+def _mixed(x: np.ndarray) -> np.ndarray:
+    for factor, shift in zip(_FACTORS[1:3], (np.uint64(29), np.uint64(32)), strict=True):
+        x = (x ^ x >> shift) * factor
+    return x ^ x >> np.uint64(31)
 
 
-def _summary(texts: pd.Series) -> pd.DataFrame:
-    cache: dict[str, int] = {}
-    sets = [shingles(t, cache) for t in texts]
-    return pd.DataFrame({"n": [len(s) for s in sets], "a": [int(s.sum()) for s in sets], "b": [int((s * s ^ s >> 7).sum()) for s in sets]})
+_POWERS, _INVERSE = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+_BYTES = _mixed(np.arange(1, 257, dtype=np.uint64) * _FACTORS[0])
 
 
-def _summaries(documents: DataFrame) -> DataFrame:
-    """doc_id, size and fingerprint of each document's set."""
-    summary = F.pandas_udf(_summary, "n long, a long, b long")
-    return documents.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*")
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of each run of other bytes than spaces.
+
+    A word's hash is the sum of its bytes' numbers times powers of a base, taken from running sums.
+    """
+    starts, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    while at < len(data):
+        end = data.find(b" ", at + BLOCK)
+        end = len(data) if end < 0 else end
+        last = data.rfind(b" ", at, end) + 1 or at
+        block = data[at:end]
+        if end - last > BLOCK:
+            block = data[at:last] + hashlib.sha256(data[last:end]).hexdigest().encode()
+        codes = np.frombuffer(block, np.uint8)
+        edges = np.flatnonzero(np.diff(codes != 32, prepend=False, append=False))
+        first, behind = edges[::2], edges[1::2]
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(_BYTES[codes] * _POWERS[: len(codes)], out=sums[1:])
+        starts.append(first + at)
+        hashes.append((sums[behind] - sums[first]) * _INVERSE[first])
+        at = end
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
+def _combined(h: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` word hashes."""
+    n = len(h) - size + 1
+    total = np.full(n, size, np.uint64)
+    for i in range(size):
+        total = (total ^ h[i : i + n]) * _FACTORS[i]
+        total ^= total >> np.uint64(29)
+    return total.view(np.int64)
+
+
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """For each text the sorted 64-bit hashes of its distinct shingles.
+
+    A text of fewer than five words is one shingle; NULL and texts without words have none.
+    """
+    texts = list(texts)
+    for at in range(0, len(texts), TEXTS):
+        data = [(t or "").encode("utf-8", "surrogatepass") for t in texts[at : at + TEXTS]]
+        starts, h = word_hashes(b" ".join(data).translate(_FOLD))
+        bounds = np.searchsorted(starts, np.cumsum([0] + [len(d) + 1 for d in data])).tolist()
+        runs = _combined(h, SHINGLE) if len(h) >= SHINGLE else h
+        for low, high in zip(bounds, bounds[1:], strict=False):
+            if high - low >= SHINGLE:
+                yield np.unique(runs[low : high - SHINGLE + 1])
+            else:
+                yield _combined(h[low:high], high - low) if high > low else np.zeros(0, np.int64)
 
 
 def _frequent(documents: DataFrame) -> np.ndarray:
     """The most frequent shingles from rarest to most frequent, by the counts of each batch."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict[str, int] = {}
         for batch in batches:
-            sets = [shingles(t, cache) for t in batch.text]
-            values, counts = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.int64), return_counts=True)
+            values, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *shingle_sets(batch.text)]), return_counts=True)
             yield pd.DataFrame({"h": values[counts > 3], "n": counts[counts > 3]})
 
     rows = documents.select("text").mapInPandas(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
@@ -78,38 +113,80 @@ def _frequent(documents: DataFrame) -> np.ndarray:
     return top.h.to_numpy(np.int64)[::-1]
 
 
-def _prefixes(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Rows of doc_id, n, place and token for the rarest quarter of each set."""
+def _summaries(documents: DataFrame) -> DataFrame:
+    """doc_id, size n, fingerprint (a, b) and parity bits of each document's set."""
+
+    def summary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, own in zip(batch.doc_id, shingle_sets(batch.text), strict=True):
+                odd = np.bincount(own & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+                rows.append((doc_id, len(own), int(own.sum()), int((own * own ^ own >> 7).sum()), np.packbits(odd.astype(bool)).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "odd"])
+
+    return documents.select("doc_id", "text").mapInPandas(summary, "doc_id long, n int, a long, b long, odd array<long>")
+
+
+def _rarest(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """doc_id, size n and the rarest quarter of each document's set."""
     order = np.argsort(frequent)
     shared = documents.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
 
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict[str, int] = {}
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, ranks = shared.value
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                rows = []
-                for doc_id, text in zip(batch.doc_id[at : at + 512], batch.text[at : at + 512], strict=True):
-                    own = shingles(text, cache)
-                    n = len(own)
-                    if len(known):
-                        slot = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                        own = own[np.argsort(np.where(known[slot] == own, ranks[slot], 0), kind="stable")]
-                    own = own[: n - (3 * n + 3) // 4 + 1] if n else own
-                    rows.append(pd.DataFrame({"doc_id": doc_id, "n": n, "place": np.arange(len(own)), "token": own}))
-                yield pd.concat(rows)
+            rows = []
+            for doc_id, own in zip(batch.doc_id, shingle_sets(batch.text), strict=True):
+                n = len(own)
+                if len(known):
+                    slot = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    own = own[np.argsort(np.where(known[slot] == own, ranks[slot], 0), kind="stable")]
+                rows.append((doc_id, n, own[: n - (3 * n + 3) // 4 + 1].copy() if n else own))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "rare"])
+
+    return documents.select("doc_id", "text").mapInPandas(choose, "doc_id long, n int, rare array<long>")
+
+
+def _alike(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Pairs (a, b) without those whose parity bits prove that their sets differ too much.
+
+    Every shingle that only one set has flips one bit, so sets differ by at least as many shingles as bits.
+    """
+    of = lambda x: summaries.select(F.col("doc_id").alias(x), F.col("n").alias(f"n{x}"), F.col("odd").alias(f"odd{x}"))
+    flipped = F.aggregate(F.zip_with("odda", "oddb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, k: total + k)
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(7 * flipped <= F.col("na") + F.col("nb")).select("a", "b").checkpoint()
+
+
+def _sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    """doc_id and whole set of the documents in ``needed``, and of a few others that the filter lets through."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    # Bitmap buckets of 4096 bytes are counted from 1, for numbers from 1 on.
+    maps = needed.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for at, part in maps.toLocalIterator():
+        bits[(at - 1) * 4096 : at * 4096] = np.frombuffer(part, np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(bits)
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[(shared.value[batch.slot // 8] >> (batch.slot % 8).astype(np.uint8) & 1) == 1]
+            yield pd.DataFrame({"doc_id": batch.doc_id.to_numpy(), "s": pd.Series(list(shingle_sets(batch.text)), dtype=object)})
 
-    return documents.select("doc_id", "text").mapInPandas(emit, "doc_id long, n int, place int, token long")
+    return documents.select("doc_id", "text", slot.alias("slot")).mapInPandas(build, "doc_id long, s array<long>")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    shingle_set = F.pandas_udf(_shingle_sets, "array<long>")
-    sets = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("s"))
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b")
-    common = F.size(F.array_intersect("sa", "sb"))
-    return both.where(100 * common >= 75 * (F.size("sa") + F.size("sb") - common)).select("a", "b")
+    """Those pairs (a, b) whose sets are similar enough.
+
+    A document with many partners is copied once for every ``PARTNERS`` of them.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts")).checkpoint()
+    left = _sets(documents, parts.select(F.col("a").alias("doc_id"))).withColumnRenamed("doc_id", "a").join(parts, "a")
+    left = left.select("a", F.col("s").alias("sa"), F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
+    spread = pairs.join(parts, "a").select("a", F.col("b").alias("doc_id"), (F.pmod(F.xxhash64("b"), "parts") + 1).cast("int").alias("part"))
+    both = spread.join(_sets(documents, pairs.select(F.col("b").alias("doc_id"))), "doc_id").join(left, ["a", "part"])
+    common = F.size(F.array_intersect("sa", "s"))
+    return both.where(100 * common >= 75 * (F.size("sa") + F.size("s") - common)).select("a", F.col("doc_id").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -129,34 +206,40 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _possible(x: str, y: str):
+    """Whether two sets can be similar, by their sizes and by what follows a shared shingle in both."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    follow = F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place"))
+    return (7 * follow >= 3 * (n + m)) & (4 * F.least(n, m) >= 3 * F.greatest(n, m))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): set size and the smallest doc_id that links lead to.
 
     Documents without words, or without text, link with nothing.
     """
     own = _summaries(documents).checkpoint()
-    first = own.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
-    copies = own.join(first, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")).checkpoint()
-    distinct = documents.select("doc_id", "text").join(copies.where("doc_id = first and n > 0").select("doc_id"), "doc_id", "left_semi")
-    lists = _prefixes(distinct, _frequent(distinct))
-    shared = lists.groupBy("token").agg(F.count("*").alias("k"), F.min("doc_id").alias("leader")).where("k > 1").drop("k")
-    lists = lists.join(shared, "token").checkpoint()
-    sizes = copies.select(F.col("doc_id").alias("leader"), F.col("n").alias("leader_n"))
-    led = lists.where("doc_id != leader").select("doc_id", "n", "leader").distinct().join(sizes, "leader")
-    led = led.where("4 * least(n, leader_n) >= 3 * greatest(n, leader_n)").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    links = _verified(led.checkpoint(), documents).checkpoint()
+    first = own.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("k")).where("k > 1").drop("k").checkpoint()
+    copies = own.drop("odd").join(first, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")).checkpoint()
+    distinct = _rarest(documents, _frequent(documents)).join(copies.where("doc_id != first").select("doc_id"), "doc_id", "left_anti")
+    listed = distinct.select("n", "doc_id", F.posexplode("rare").alias("place", "token"))
+    # Each list is led by its first document; a list of one document links nothing.
+    order = Window.partitionBy("token").orderBy("doc_id")
+    member = F.struct("doc_id", "n", "place")
+    lists = (
+        listed.select("token", member.alias("x"), F.first(member).over(order).alias("y"), F.lead("doc_id").over(order).alias("next"))
+        .where("next is not null or x.doc_id != y.doc_id").drop("next").checkpoint()
+    )
+    led = lists.where(F.col("x.doc_id") != F.col("y.doc_id")).where(_possible("x", "y")).select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct().checkpoint()
+    links = _verified(_alike(led, own), documents).checkpoint()
     groups = components(links)
-    grouped = lists.drop("leader").join(groups, "doc_id", "left").withColumn("g", F.coalesce("component_id", "doc_id"))
+    grouped = lists.select("token", "x.*").join(groups, "doc_id", "left").withColumn("g", F.coalesce("component_id", "doc_id")).drop("component_id")
     mixed = grouped.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo < hi").select("token")
-    grouped = grouped.join(mixed, "token", "left_semi").select("token", "doc_id", "n", "place", "g")
-    x, y = grouped.alias("x"), grouped.alias("y")
-    # What is left of both lists from this shingle on bounds the number they can share.
-    rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.g") < F.col("y.g")) & (7 * rest >= 3 * (F.col("x.n") + F.col("y.n")))
-                    & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")))
-    pairs = across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().checkpoint()
-    groups = components(links.union(_verified(pairs, documents)))
+    grouped = grouped.join(mixed, "token", "left_semi").checkpoint()
+    across = grouped.alias("x").join(grouped.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.g") < F.col("y.g")) & _possible("x", "y"))
+    pairs = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct().join(led, ["a", "b"], "left_anti").checkpoint()
+    groups = components(links.union(_verified(_alike(pairs, own), documents)))
     return (
         copies.join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "first").alias("component_id"))
+        .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "first").alias("component_id"))
     )
