@@ -226,16 +226,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Each list is led by its first document; a list of one document links nothing.
     order = Window.partitionBy("token").orderBy("doc_id")
     member = F.struct("doc_id", "n", "place")
+    led_by = F.when((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y"), F.col("y.doc_id"))
     lists = (
         listed.select("token", member.alias("x"), F.first(member).over(order).alias("y"), F.lead("doc_id").over(order).alias("next"))
-        .where("next is not null or x.doc_id != y.doc_id").drop("next").checkpoint()
+        .where("next is not null or x.doc_id != y.doc_id")
+        # Size and place share a number, as stored rows are not compressed.
+        .select("token", "x.doc_id", (F.shiftleft(F.col("x.n").cast("long"), 32) + F.col("x.place")).alias("at"), led_by.alias("leader")).checkpoint()
     )
-    led = lists.where(F.col("x.doc_id") != F.col("y.doc_id")).where(_possible("x", "y")).select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct().checkpoint()
+    led = lists.where("leader is not null").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
     links = _verified(_alike(led, own), documents).checkpoint()
     groups = components(links)
-    grouped = lists.select("token", "x.*").join(groups, "doc_id", "left").withColumn("g", F.coalesce("component_id", "doc_id")).drop("component_id")
+    grouped = lists.drop("leader").join(groups, "doc_id", "left").withColumn("g", F.coalesce("component_id", "doc_id")).drop("component_id")
     mixed = grouped.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo < hi").select("token")
     grouped = grouped.join(mixed, "token", "left_semi").checkpoint()
+    grouped = grouped.select("token", "doc_id", "g", F.shiftright("at", 32).alias("n"), F.col("at").bitwiseAND(F.lit(0xFFFFFFFF)).alias("place"))
     across = grouped.alias("x").join(grouped.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.g") < F.col("y.g")) & _possible("x", "y"))
     pairs = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct().join(led, ["a", "b"], "left_anti").checkpoint()
     groups = components(links.union(_verified(_alike(pairs, own), documents)))
