@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabsafe.llm import decontamination, language, pieces, quality, set_join, token_counts, toxicity, training_order, url_filter, warc
 
 PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
 TOXIC_SCORE = 0.3
 
 

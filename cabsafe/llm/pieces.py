@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 SEGMENT = re.compile(r" *[^ ]+| +")
 #: Different segmentations of a segment, shared out over the texts by a hash of each text.
 VARIANTS = 4
-CACHED_SEGMENTS = 300_000
+#: Segments kept since the last change of caches; frequent ones move on from the cache before.
+CACHED_SEGMENTS = 200_000
 
 
 @dataclass
@@ -27,6 +28,7 @@ class Pieces:
     scores: dict[str, float]
     bytes_at: list[int]
     cache: dict = field(default_factory=dict)
+    before: dict = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -44,9 +46,9 @@ class Pieces:
             key = (segment, variant)
             ids = self.cache.get(key)
             if ids is None:
-                ids = self._merge(segment, dropout, zlib.crc32(segment.encode("utf-8", "surrogatepass"), seed + variant))
+                ids = self.before.get(key) or self._merge(segment, dropout, zlib.crc32(segment.encode("utf-8", "surrogatepass"), seed + variant))
                 if len(self.cache) >= CACHED_SEGMENTS:
-                    self.cache.clear()
+                    self.before, self.cache = self.cache, {}
                 if len(segment) <= 64:
                     self.cache[key] = ids
             out += ids

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 512
 SHARD_SEQUENCES = 1024
 ROUNDS = 6
+#: How the byte-level vocabulary splits texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -38,25 +41,27 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def token_sequences(documents: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_sequences(documents: DataFrame, ranks_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Rows of doc_id, part and ``length`` token ids as little-endian 16-bit numbers.
 
+    ``ranks_path`` lists the vocabulary, each token in Base64 with its rank; the end mark is the next number.
     Each text ends with the end mark, and its last sequence is filled up with it. NULL and empty
     texts give no sequence.
     """
-    from tokenizers import Tokenizer
-
-    model = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
+    with open(ranks_path, "rb") as file:
+        pairs = [line.split() for line in file if line.strip()]
+    shared = documents.sparkSession.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
-        end = tokenizer.token_to_id("<|endoftext|>")
+        import tiktoken
+
+        tokenizer = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        end = len(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows = []
                 for doc_id, text in zip(batch.doc_id[at : at + 256], batch.text[at : at + 256], strict=True):
-                    ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, end], "<u2")
+                    ids = np.array([*tokenizer.encode_ordinary(text), end], "<u2")
                     ids = np.pad(ids, (0, -len(ids) % length), constant_values=end)
                     rows += [(doc_id, part, ids[i : i + length].tobytes()) for part, i in enumerate(range(0, len(ids), length))]
                 yield pd.DataFrame(rows, columns=["doc_id", "part", "tokens"])

@@ -188,6 +188,23 @@ def test_permutation_and_shards(spark):
     assert order == [i for s in shards for i in s.doc_ids]
 
 
+def test_sequences_hold_the_tokens_of_the_reference_encoder(spark, texts):
+    from tokenizers import Tokenizer
+
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    rows = training_order.token_sequences(spark.createDataFrame(texts, DOCS), os.path.join(folder, "byte_bpe_50k.tiktoken"), 64).orderBy("doc_id", "part").collect()
+    found: dict[int, list[int]] = {}
+    for r in rows:
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.tokens, "<u2").tolist())
+    assert found.keys() == {i for i, t, *_ in texts if t}
+    for i, text, *_ in texts:
+        if text:
+            ids = plain.encode(text, add_special_tokens=False).ids
+            assert found[i][: len(ids) + 1] == [*ids, 50256] and set(found[i][len(ids) :]) == {50256} and len(found[i]) % 64 == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert set_join.near_duplicates(none).isEmpty()
