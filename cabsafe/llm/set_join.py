@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
@@ -30,6 +31,7 @@ TEXTS = 64
 _FOLD = bytes(32 if b in b" \t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _BASE = 0xD1342543DE82EF95
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _powers(base: int) -> np.ndarray:
@@ -213,11 +215,32 @@ def _possible(x: str, y: str):
     return (7 * follow >= 3 * (n + m)) & (4 * F.least(n, m) >= 3 * F.greatest(n, m))
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each step once its result is checkpointed."""
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): set size and the smallest doc_id that links lead to.
 
     Documents without words, or without text, link with nothing.
     """
+    with _shuffles_dropped(documents.sparkSession):
+        copies, groups = _classes(documents)
+    return (
+        copies.join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
+        .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "first").alias("component_id"))
+    )
+
+
+def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document with each document's set, and the component of each of these that has links."""
     own = _summaries(documents).checkpoint()
     first = own.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("k")).where("k > 1").drop("k").checkpoint()
     copies = own.drop("odd").join(first, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")).checkpoint()
@@ -242,8 +265,4 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     grouped = grouped.select("token", "doc_id", "g", F.shiftright("at", 32).alias("n"), F.col("at").bitwiseAND(F.lit(0xFFFFFFFF)).alias("place"))
     across = grouped.alias("x").join(grouped.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.g") < F.col("y.g")) & _possible("x", "y"))
     pairs = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct().join(led, ["a", "b"], "left_anti").checkpoint()
-    groups = components(links.union(_verified(_alike(pairs, own), documents)))
-    return (
-        copies.join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
-        .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "first").alias("component_id"))
-    )
+    return copies, components(links.union(_verified(_alike(pairs, own), documents)))
