@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,8 +16,25 @@ from pyspark.sql import functions as F
 SEGMENT = re.compile(r" *[^ ]+| +")
 #: Different segmentations of a segment, shared out over the texts by a hash of each text.
 VARIANTS = 4
-#: Segments kept since the last change of caches; frequent ones move on from the cache before.
-CACHED_SEGMENTS = 200_000
+#: Segments of each variant kept since the last change of caches; frequent ones move on from the cache before.
+CACHED_SEGMENTS = 50_000
+CACHED_CHARS = 64
+
+
+class Segments(dict):
+    """The ids of segments as 32-bit numbers, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode, self.before = encode, {}
+
+    def __missing__(self, segment: str) -> bytes:
+        ids = self.before.get(segment) or np.array(self.encode(segment), np.int32).tobytes()
+        if len(self) >= CACHED_SEGMENTS:
+            self.before = dict(self)
+            self.clear()
+        if len(segment) <= CACHED_CHARS:
+            self[segment] = ids
+        return ids
 
 
 @dataclass
@@ -27,8 +44,8 @@ class Pieces:
     ids: dict[str, int]
     scores: dict[str, float]
     bytes_at: list[int]
-    cache: dict = field(default_factory=dict)
-    before: dict = field(default_factory=dict)
+    #: Encoded segments for each dropout and seed.
+    cache: dict[tuple[float, int], Segments] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -39,20 +56,12 @@ class Pieces:
         names = {i: sp.id_to_piece(i).replace("▁", " ") for i in plain}
         return cls({p: i for i, p in names.items()}, {p: sp.get_score(i) for i, p in names.items()}, [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    def encode(self, text: str, dropout: float = 0.0, seed: int = 0) -> list[int]:
-        variant = zlib.crc32(text.encode("utf-8", "surrogatepass"), seed) % VARIANTS if dropout else 0
-        out: list[int] = []
-        for segment in SEGMENT.findall(" " + text):
-            key = (segment, variant)
-            ids = self.cache.get(key)
-            if ids is None:
-                ids = self.before.get(key) or self._merge(segment, dropout, zlib.crc32(segment.encode("utf-8", "surrogatepass"), seed + variant))
-                if len(self.cache) >= CACHED_SEGMENTS:
-                    self.before, self.cache = self.cache, {}
-                if len(segment) <= 64:
-                    self.cache[key] = ids
-            out += ids
-        return out
+    def encode(self, text: str, dropout: float = 0.0, seed: int = 0) -> np.ndarray:
+        key = (dropout, seed + zlib.crc32(text.encode("utf-8", "surrogatepass"), seed) % VARIANTS if dropout else 0)
+        known = self.cache.get(key)
+        if known is None:
+            known = self.cache[key] = Segments(lambda s: self._merge(s, dropout, zlib.crc32(s.encode("utf-8", "surrogatepass"), key[1])))
+        return np.frombuffer(b"".join(map(known.__getitem__, SEGMENT.findall(" " + text))), np.int32)
 
     def _merge(self, segment: str, dropout: float, key: int) -> list[int]:
         """Merge neighbours from the best score down, leftmost first, skipping candidates by hash."""
@@ -94,8 +103,8 @@ class Pieces:
         return {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes_at)}
 
 
-def decode(ids, names: dict[int, bytes]) -> str:
-    return b"".join(map(names.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+def decode(ids: np.ndarray, names: dict[int, bytes]) -> str:
+    return b"".join(map(names.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 def encode_column(spark, path: str, dropout: float = 0.1, seed: int = 1):
@@ -108,9 +117,9 @@ def encode_column(spark, path: str, dropout: float = 0.1, seed: int = 1):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces, names = shared.value, shared.value.decoder()
         for texts in batches:
-            ids = [[] if t is None else pieces.encode(t, dropout, seed) for t in texts]
+            ids = [np.zeros(0, np.int32) if t is None else pieces.encode(t, dropout, seed) for t in texts]
             same = [t is None or decode(i, names) == t for t, i in zip(texts, ids, strict=True)]
-            yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "n_tokens": [len(i) for i in ids], "lossless": same})
+            yield pd.DataFrame({"ids": ids, "n_tokens": [len(i) for i in ids], "lossless": same})
 
     return F.pandas_udf(encode, "ids array<int>, n_tokens long, lossless boolean")
 

@@ -160,12 +160,9 @@ def test_pieces_equal_the_reference_encoder_and_decode(texts):
             continue
         for dropout in (0.0, 0.3):
             assert pieces.decode(model.encode(text, dropout, 5), names) == text
-            model.cache.clear()
         if text and "▁" not in text and "<s>" not in text:
-            assert model.encode(text) == plain.encode(text)
-            model.cache.clear()
-            varied += model.encode(text, 0.3, 5) != plain.encode(text)
-            model.cache.clear()
+            assert model.encode(text).tolist() == plain.encode(text)
+            varied += model.encode(text, 0.3, 5).tolist() != plain.encode(text)
     assert varied > 50
 
 
