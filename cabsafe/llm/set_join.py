@@ -1,8 +1,9 @@
 """Link documents whose sets of 5-word shingles have a Jaccard similarity of 0.75 or more.
 
 The join is exact. Documents of one set are joined once. Two linked sets share one of the rarest
-quarter of their shingles; lists of these are first joined with one leader each, and the sets that
-follow from a leader's answers are skipped when the rest of the list is compared.
+quarter of their shingles; lists of these that hold the same documents are kept once. Lists are first
+joined with one leader each, and the sets that follow from a leader's answers are skipped when the rest
+of the list is compared.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
@@ -31,6 +32,8 @@ TEXTS = 64
 _FOLD = bytes(32 if b in b" \t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _BASE = 0xD1342543DE82EF95
+#: Mask of the place in a number that holds a size and a place.
+_PLACE = (1 << 32) - 1
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -208,10 +211,13 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _possible(x: str, y: str):
-    """Whether two sets can be similar, by their sizes and by what follows a shared shingle in both."""
-    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    follow = F.least(n - F.col(f"{x}.place"), m - F.col(f"{y}.place"))
+def _possible(x: Column, y: Column) -> Column:
+    """Whether two sets can be similar, by their sizes and by what follows a shared shingle in both.
+
+    Each number holds a set's size in its upper 32 bits and the shingle's place in the lower ones.
+    """
+    n, m = F.shiftright(x, 32), F.shiftright(y, 32)
+    follow = F.least(n - x.bitwiseAND(_PLACE), m - y.bitwiseAND(_PLACE))
     return (7 * follow >= 3 * (n + m)) & (4 * F.least(n, m) >= 3 * F.greatest(n, m))
 
 
@@ -245,24 +251,27 @@ def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = own.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("k")).where("k > 1").drop("k").checkpoint()
     copies = own.drop("odd").join(first, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")).checkpoint()
     distinct = _rarest(documents, _frequent(documents)).join(copies.where("doc_id != first").select("doc_id"), "doc_id", "left_anti")
-    listed = distinct.select("n", "doc_id", F.posexplode("rare").alias("place", "token"))
+    size = F.shiftleft(F.col("n").cast("long"), 32)
+    listed = distinct.select("doc_id", size.alias("size"), F.posexplode("rare").alias("place", "token")).select("token", "doc_id", (F.col("size") + F.col("place")).alias("at"))
     # Each list is led by its first document; a list of one document links nothing.
-    order = Window.partitionBy("token").orderBy("doc_id")
-    member = F.struct("doc_id", "n", "place")
-    led_by = F.when((F.col("x.doc_id") != F.col("y.doc_id")) & _possible("x", "y"), F.col("y.doc_id"))
+    whole = Window.partitionBy("token").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lead = F.first(F.struct("doc_id", "at")).over(whole)
+    members = F.bit_xor(F.xxhash64("doc_id")).over(whole)
+    led_by = F.when((F.col("doc_id") != F.col("y.doc_id")) & _possible(F.col("at"), F.col("y.at")), F.col("y.doc_id"))
+    # Lists of the same documents become one, with the places of their first shingle: the order of
+    # rarity is the same in all sets, so that shingle comes first in each. Should different lists
+    # share a number, they are joined as one longer list, which loses no pair.
     lists = (
-        listed.select("token", member.alias("x"), F.first(member).over(order).alias("y"), F.lead("doc_id").over(order).alias("next"))
-        .where("next is not null or x.doc_id != y.doc_id")
-        # Size and place share a number, as stored rows are not compressed.
-        .select("token", "x.doc_id", (F.shiftleft(F.col("x.n").cast("long"), 32) + F.col("x.place")).alias("at"), led_by.alias("leader")).checkpoint()
+        listed.select("doc_id", "at", lead.alias("y"), members.alias("members"), F.count("*").over(whole).alias("k")).where("k > 1")
+        .select(F.xxhash64("y.doc_id", "members", "k").alias("list"), "doc_id", "at", led_by.alias("leader"))
+        .groupBy("list", "doc_id").agg(F.min("at").alias("at"), F.max("leader").alias("leader")).checkpoint()
     )
     led = lists.where("leader is not null").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
     links = _verified(_alike(led, own), documents).checkpoint()
     groups = components(links)
     grouped = lists.drop("leader").join(groups, "doc_id", "left").withColumn("g", F.coalesce("component_id", "doc_id")).drop("component_id")
-    mixed = grouped.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo < hi").select("token")
-    grouped = grouped.join(mixed, "token", "left_semi").checkpoint()
-    grouped = grouped.select("token", "doc_id", "g", F.shiftright("at", 32).alias("n"), F.col("at").bitwiseAND(F.lit(0xFFFFFFFF)).alias("place"))
-    across = grouped.alias("x").join(grouped.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.g") < F.col("y.g")) & _possible("x", "y"))
+    mixed = grouped.groupBy("list").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo < hi").select("list")
+    grouped = grouped.join(mixed, "list", "left_semi").checkpoint()
+    across = grouped.alias("x").join(grouped.alias("y"), (F.col("x.list") == F.col("y.list")) & (F.col("x.g") < F.col("y.g")) & _possible(F.col("x.at"), F.col("y.at")))
     pairs = across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct().join(led, ["a", "b"], "left_anti").checkpoint()
     return copies, components(links.union(_verified(_alike(pairs, own), documents)))
