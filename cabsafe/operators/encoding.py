@@ -8,57 +8,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Curated codes are stored as TINYINT, which bounds a dictionary to 128 entries per column.
-MAX_CODES = 128
+from cabsafe.operators.numbering import number_rows
 
 
-def fit_codes(df: DataFrame, columns: Sequence[str], limit: int = MAX_CODES) -> DataFrame:
+def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Code dictionary of ``columns``: column_name, value, code.
 
-    The distinct values are counted first and a column with more than ``limit`` of them is refused,
-    so the numbering window, which sees all values of one column in one task, stays bounded.
+    All distinct values are numbered together by a range-partitioned sort; a column's codes count
+    from its first number, so a column may have any number of values.
     """
-    parts = []
-    for c in columns:
-        parts.append(
-            df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            .where(F.col("value").isNotNull())
-            .distinct()
-        )
+    parts = [
+        df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")).where(F.col("value").isNotNull())
+        for c in columns
+    ]
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    largest = values.groupBy("column_name").count().agg(F.max("count")).first()[0]
-    if largest is not None and largest > limit:
-        raise ValueError(f"a code dictionary column has {largest} values, more than {limit}")
-    ordered = Window.partitionBy("column_name").orderBy(F.col("value").asc())
-    return values.select(
-        "column_name", "value", (F.row_number().over(ordered) - 1).cast("int").alias("code")
+    numbered = number_rows(values.distinct(), [F.col("column_name").asc(), F.col("value").asc()], "place")
+    first = numbered.groupBy("column_name").agg(F.min("place").alias("first"))
+    return numbered.join(first, "column_name").select(
+        "column_name", "value", (F.col("place") - F.col("first")).cast("int").alias("code")
     )
 
 
-def checked_codes(codes: DataFrame, limit: int = MAX_CODES) -> DataFrame:
-    """Raise when a column has more distinct values than its code type can hold.
-
-    The check bounds the size of the dictionary, which is then safe to broadcast.
-    """
-    largest = codes.agg(F.max("code")).first()[0]
-    if largest is not None and largest >= limit:
-        raise ValueError(f"a code dictionary column has {largest + 1} values, more than {limit}")
-    return codes
-
-
 def apply_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each of ``columns`` by its code (INT); NULL and unknown values become NULL."""
     out = df
     for c in columns:
-        table = F.broadcast(
-            codes.where(F.col("column_name") == c).select(
-                F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")
-            )
+        table = codes.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")
         )
         out = (
             out.join(table, out[c].cast("string") == F.col(f"_v_{c}"), "left")

@@ -22,7 +22,7 @@ from cabsafe.functions import (
     stringify,
     vector_magnitude,
 )
-from cabsafe.operators.encoding import apply_codes, checked_codes, decode_values, fit_codes
+from cabsafe.operators.encoding import apply_codes, decode_values, fit_codes
 from cabsafe.operators.interpolation import interpolate_linear
 from cabsafe.schemas import BRAND_NAMES, INTERPOLATED_MEASURES, SENSOR_SCHEMA
 
@@ -65,8 +65,12 @@ def trips_with_mean_below(readings: DataFrame, column: str, limit: float) -> Dat
 
 
 def filter_trips_by_mean(readings: DataFrame, column: str, limit: float) -> DataFrame:
-    """All readings of the trips whose mean ``column`` is below ``limit``; NULL trips are dropped."""
-    kept = readings.join(trips_with_mean_below(readings, column, limit), "bookingid", "left_semi")
+    """All readings of the trips whose mean ``column`` is below ``limit``; NULL trips are dropped.
+
+    The trips are stored first: only a join between two shuffles can be split where one trip is very long.
+    """
+    trips = trips_with_mean_below(readings, column, limit).checkpoint()
+    kept = readings.join(trips, "bookingid", "left_semi")
     return kept.select(*readings.columns)
 
 
@@ -75,10 +79,8 @@ def timed_trip_stats(sensor: DataFrame) -> DataFrame:
     return trip_mean_stats(drop_untimed(sensor).where(F.col("bookingid").isNotNull()))
 
 
-def good_trips(timed: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def good_trips(stats: DataFrame) -> DataFrame:
     """Keys of timed trips with mean sec below 2500 and mean accuracy below 60."""
-    if stats is None:
-        stats = trip_mean_stats(timed.where(F.col("bookingid").isNotNull()))
     return stats.where(
         mean_below("sec_sum", "sec_n", TRIP_MEAN_SEC_LIMIT)
         & mean_below("acc_sum", "acc_n", TRIP_MEAN_ACCURACY_LIMIT)
@@ -93,10 +95,12 @@ def plausible_speed(c: Column) -> Column:
 def sensor_drop_outliers(sensor: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Readings that pass every cleaning rule, speed in km/h; accuracy and sec become DOUBLE.
 
-    ``stats`` may carry precomputed ``timed_trip_stats`` of the same readings.
+    ``stats`` may carry stored ``timed_trip_stats`` of the same readings; else they are stored first,
+    so that the join can be split where one trip is very long.
     """
-    timed = drop_untimed(sensor)
-    kept = timed.join(good_trips(timed, stats), "bookingid", "left_semi").where(
+    if stats is None:
+        stats = timed_trip_stats(sensor).checkpoint()
+    kept = drop_untimed(sensor).join(good_trips(stats), "bookingid", "left_semi").where(
         plausible_speed(F.col("speed"))
     )
     converted = {"speed": speed_to_kmh("speed"), "accuracy": F.col("accuracy").cast("double"), "sec": F.col("sec").cast("double")}
@@ -113,7 +117,7 @@ def reading_drop_reasons(sensor: DataFrame, stats: DataFrame | None = None) -> D
         F.when(F.col("sec").isNull(), "null_sec").when(F.col("sec") >= F.lit(MAX_SEC), "sec_too_large")
     )
     if stats is None:
-        stats = timed_trip_stats(sensor)
+        stats = timed_trip_stats(sensor).checkpoint()
     flagged = sensor.join(stats, "bookingid", "left")
     reason = (
         timed_rule.when(
@@ -175,7 +179,7 @@ def driver_codes(drivers: DataFrame) -> DataFrame:
 
 def curate_drivers(drivers: DataFrame, as_of: str, codes: DataFrame | None = None) -> DataFrame:
     """Curated drivers: name as text, gender boolean, brand code, age in whole elapsed years."""
-    codes = checked_codes(codes if codes is not None else driver_codes(drivers))
+    codes = codes if codes is not None else driver_codes(drivers)
     coded = apply_codes(drivers, codes, CODED_DRIVER_COLUMNS)
     return coded.select(
         "driver_id",

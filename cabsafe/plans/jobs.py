@@ -211,16 +211,17 @@ def clamp_speed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dangerous_trip_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    trips = loaded_trips(spark, source_dir).where(F.col("label") == 1).select("bookingid")
+    trips = loaded_trips(spark, source_dir).where(F.col("label") == 1).select("bookingid").checkpoint()
     sensor = tables.read_sensor(spark, source_dir)
     return sensor.join(trips, "bookingid", "left_semi").select(*sensor.columns)
 
 
 def readings_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     drivers, trips, sensor = loaded_tables(spark, source_dir)
+    cars = drivers.select("driver_id", "car_brand", "car_model_year", "driver_rating")
+    driven = trips.join(cars, "driver_id", "left").checkpoint()
     return (
-        sensor.join(trips, "bookingid", "left")
-        .join(drivers.select("driver_id", "car_brand", "car_model_year", "driver_rating"), "driver_id", "left")
+        sensor.join(driven, "bookingid", "left")
         .select(
             "sensor_id",
             "bookingid",

@@ -236,13 +236,9 @@ def test_threshold_from_trip_partials_equals_the_reading_level_one(spark):
     assert one["readings_used"] == 1 and one["stddev_deviation"] is None and one["threshold"] is None
 
 
-def test_code_dictionary_refuses_too_many_values_before_numbering(spark):
-    import pytest
-
+def test_code_dictionary_numbers_any_count_of_values(spark):
     from cabsafe.operators.encoding import fit_codes
 
-    df = spark.createDataFrame([(f"brand {i}",) for i in range(6)] + [(None,)], "car_brand string")
-    codes = {r["value"]: r["code"] for r in fit_codes(df, ["car_brand"], limit=6).collect()}
-    assert codes == {f"brand {i}": i for i in range(6)}
-    with pytest.raises(ValueError):
-        fit_codes(df, ["car_brand"], limit=5)
+    df = spark.createDataFrame([(f"brand {i:04}", "x") for i in range(1000)] + [(None, "x")], "car_brand string, gender string")
+    codes = {(r["column_name"], r["value"]): r["code"] for r in fit_codes(df, ["gender", "car_brand"]).collect()}
+    assert codes == {("car_brand", f"brand {i:04}"): i for i in range(1000)} | {("gender", "x"): 0}
