@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import re
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -14,27 +14,43 @@ from pyspark.sql import functions as F
 
 #: No piece has a space behind another character, so no merge crosses these segments.
 SEGMENT = re.compile(r" *[^ ]+| +")
-#: Different segmentations of a segment, shared out over the texts by a hash of each text.
-VARIANTS = 4
-#: Segments of each variant kept since the last change of caches; frequent ones move on from the cache before.
-CACHED_SEGMENTS = 50_000
-CACHED_CHARS = 64
+#: Encoded segments kept since the last change of caches; frequent ones move on from the cache before.
+CACHED_SEGMENTS = 200_000
+CACHED_CHARS = 32
+#: Candidates decided at once.
+DECIDED = 1 << 18
 
 
 class Segments(dict):
-    """The ids of segments as 32-bit numbers, encoded when first asked for."""
+    """Segments with the candidates skipped in them: number of candidates met, and ids as 32-bit numbers."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode, self.before = encode, {}
+    def __init__(self, merge: Callable[[str, tuple[int, ...]], tuple[int, list[int]]]):
+        self.merge, self.before = merge, {}
 
-    def __missing__(self, segment: str) -> bytes:
-        ids = self.before.get(segment) or np.array(self.encode(segment), np.int32).tobytes()
+    def __missing__(self, key: tuple[str, tuple[int, ...]]) -> tuple[int, bytes]:
+        found = self.before.get(key)
+        if found is None:
+            met, ids = self.merge(*key)
+            found = met, np.array(ids, np.int32).tobytes()
         if len(self) >= CACHED_SEGMENTS:
             self.before = dict(self)
             self.clear()
-        if len(segment) <= CACHED_CHARS:
-            self[segment] = ids
-        return ids
+        if len(key[0]) <= CACHED_CHARS:
+            self[key] = found
+        return found
+
+
+def skipped_candidates(key: int, n: int, dropout: float) -> np.ndarray:
+    """Those of a text's candidates 0 to ``n`` - 1 that a hash under the text's key skips."""
+    found = []
+    for at in range(0, n, DECIDED):
+        end = min(n, at + DECIDED)
+        x = np.arange(at // 2, (end + 1) // 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+        x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        chance = (x ^ x >> np.uint64(31)).view(np.uint32)[: end - at]
+        found.append(np.flatnonzero(chance < int(dropout * 2**32)) + at)
+    return np.concatenate(found)
 
 
 @dataclass
@@ -44,8 +60,10 @@ class Pieces:
     ids: dict[str, int]
     scores: dict[str, float]
     bytes_at: list[int]
-    #: Encoded segments for each dropout and seed.
-    cache: dict[tuple[float, int], Segments] = field(default_factory=dict)
+    cache: Segments = field(init=False)
+
+    def __post_init__(self):
+        self.cache = Segments(self._merge)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -57,14 +75,39 @@ class Pieces:
         return cls({p: i for i, p in names.items()}, {p: sp.get_score(i) for i, p in names.items()}, [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def encode(self, text: str, dropout: float = 0.0, seed: int = 0) -> np.ndarray:
-        key = (dropout, seed + zlib.crc32(text.encode("utf-8", "surrogatepass"), seed) % VARIANTS if dropout else 0)
-        known = self.cache.get(key)
-        if known is None:
-            known = self.cache[key] = Segments(lambda s: self._merge(s, dropout, zlib.crc32(s.encode("utf-8", "surrogatepass"), key[1])))
-        return np.frombuffer(b"".join(map(known.__getitem__, SEGMENT.findall(" " + text))), np.int32)
-
-    def _merge(self, segment: str, dropout: float, key: int) -> list[int]:
-        """Merge neighbours from the best score down, leftmost first, skipping candidates by hash."""
+        """Token ids; each candidate merge is skipped by a hash of seed, text, segment and candidate.
+
+        A cached result depends on the segment and its skipped candidates alone, so it holds for any text.
+        """
+        segments = SEGMENT.findall(" " + text)
+        if not dropout:
+            return np.frombuffer(b"".join([self.cache[s, ()][1] for s in segments]), np.int32)
+        digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8, salt=seed.to_bytes(8, "little", signed=True))
+        # A segment meets fewer than three candidates for each of its characters.
+        starts = np.cumsum([0, *map(len, segments)]) * 3
+        skipped = skipped_candidates(int.from_bytes(digest.digest(), "little"), int(starts[-1]), dropout)
+        places = np.searchsorted(skipped, starts)
+        skips = (skipped - np.repeat(starts[:-1], np.diff(places))).tolist()
+        places, found = places.tolist(), []
+        for segment, at, end in zip(segments, places, places[1:]):
+            if len(segment) > CACHED_CHARS:
+                found.append(self.cache[segment, tuple(skips[at:end])][1])
+                continue
+            taken: tuple[int, ...] = ()
+            met, ids = self.cache[segment, taken]
+            while at < end and skips[at] < met:
+                taken += (skips[at],)
+                met, ids = self.cache[segment, taken]
+                at += 1
+            found.append(ids)
+        return np.frombuffer(b"".join(found), np.int32)
+
+    def _merge(self, segment: str, skips: tuple[int, ...]) -> tuple[int, list[int]]:
+        """Merge neighbours from the best score down, leftmost first, but for the candidates at ``skips``.
+
+        Gives the number of candidates met and the ids.
+        """
+        met, left_out = 0, set(skips)
         parts: list[str | None] = list(segment)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda: list[tuple[float, int, int]] = []
@@ -83,7 +126,8 @@ class Pieces:
             right = after[left]
             if parts[left] is None or right >= len(parts) or len(parts[left]) + len(parts[right]) != length:
                 continue
-            if dropout and zlib.crc32(b"%d,%d" % (left, length), key) < dropout * 2**32:
+            met += 1
+            if met - 1 in left_out:
                 continue
             parts[left] += parts[right]
             parts[right] = None
@@ -97,7 +141,7 @@ class Pieces:
         for part in parts:
             if part is not None:
                 ids += [self.ids[part]] if part in self.ids else [self.bytes_at[b] for b in part.encode("utf-8", "surrogatepass")]
-        return ids
+        return met, ids
 
     def decoder(self) -> dict[int, bytes]:
         return {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes_at)}

@@ -166,6 +166,23 @@ def test_pieces_equal_the_reference_encoder_and_decode(texts):
     assert varied > 50
 
 
+def test_dropout_varies_within_a_text_and_between_texts():
+    model = pieces.Pieces.load(MODEL)
+    names = model.decoder()
+
+    def splits(text):
+        """The pieces of each occurrence of a word that fills ``text``."""
+        found = " ".join(names[i].decode().replace(" ", "_") for i in model.encode(text, 0.3, 5).tolist())
+        return [word.split() for word in found.split("_") if word.strip()]
+
+    one = splits(" ".join(["international"] * 400))
+    assert len({tuple(s) for s in one}) > 20
+    assert len({tuple(splits(f"international {i}")[0]) for i in range(400)}) > 20
+    assert one == splits(" ".join(["international"] * 400))
+    share = len(pieces.skipped_candidates(7, 1_000_001, 0.3)) / 1_000_001
+    assert abs(share - 0.3) < 0.005
+
+
 def test_trie_counts_equal_separate_scoring():
     ranks = {p: r for r, p in enumerate(["a", "b", "ab", "abc", "c", "bc", "cab"])}
     trie = token_counts.CountingTrie(ranks)
