@@ -8,15 +8,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LETTER = re.compile(r"[^\W\d_]")
-#: Bounds of the training sample: texts of each language, and characters of each text.
-SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 4000
+#: Further copies of texts are left out by a broadcast up to this number, else by a shuffled join.
+BROADCAST_COPIES = 1_000_000
 DISCOUNT = 0.75
-#: Texts whose mean cost per character exceeds this many times that of the sample are rejected.
+#: Texts whose mean cost per character exceeds this many times that of the training texts are rejected.
 REJECT_FACTOR = 2.0
 FLOOR = 1e-7
 PIECE = 1 << 20
@@ -32,28 +31,32 @@ def _grams(c: np.ndarray) -> np.ndarray:
     return c[:-2] << 42 | c[1:-1] << 21 | c[2:]
 
 
-def _counts(texts: list[str]) -> Counter:
-    counts: Counter = Counter()
-    for text in texts:
-        counts.update(_grams(_codes(text)).tolist())
-    return counts
+def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows (lang, gram, n) of whole texts, summed over about PIECE characters each."""
+    for frame in batches:
+        for lang, texts in frame.groupby("lang")["text"]:
+            waiting, size = [], 0
+            for at, text in enumerate(texts, 1):
+                waiting.append(_grams(_codes(text)))
+                size += len(waiting[-1])
+                if size >= PIECE or at == len(texts):
+                    grams, n = np.unique(np.concatenate(waiting), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
+                    waiting, size = [], 0
 
 
 class LanguageModels:
     """Trigram, bigram and single-character costs of all languages, one column for each."""
 
-    def __init__(self, samples: dict[str, list[str]]):
-        self.langs = sorted(samples)
-        models = [_kneser_ney(_counts(samples[lang])) for lang in self.langs]
+    def __init__(self, trigrams: dict[str, Counter]):
+        self.langs = sorted(trigrams)
+        models = [_kneser_ney(trigrams[lang]) for lang in self.langs]
         self.tables = []
         for order in range(3):
             keys = np.array(sorted(set().union(*(m[order] for m in models))), np.int64)
             costs = np.array([[m[3](order, k) for m in models] for k in keys.tolist()], np.float64).reshape(len(keys), len(models))
             self.tables.append((keys, -np.log(costs)))
         self.limits = np.full(len(self.langs), np.inf)
-        for j, lang in enumerate(self.langs):
-            own = [self.costs(t)[j] for t in samples[lang] if LETTER.search(t)]
-            self.limits[j] = REJECT_FACTOR * float(np.quantile(own, 0.99)) if own else np.inf
 
     def costs(self, text: str) -> np.ndarray:
         """Mean cost of a character of ``text`` in each language."""
@@ -107,18 +110,34 @@ def _kneser_ney(tri: Counter):
     return tri, bi, uni, p
 
 
+def distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Rows (doc_id, lang, text) without NULLs, of equal texts in a language only the one with the smallest id."""
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    first = known.groupBy("lang", F.md5(F.col("text").cast("binary")).alias("digest")).agg(F.min("doc_id").alias("doc_id"))
+    copies = known.select("doc_id").join(first.select("doc_id"), "doc_id", "left_anti").checkpoint()
+    return known.join(F.broadcast(copies) if copies.count() <= BROADCAST_COPIES else copies, "doc_id", "left_anti")
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModels:
-    """Models from a bounded sample of rows (doc_id, text, lang), chosen by a hash of doc_id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labelled.where("lang is not null and text is not null")
-        .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
-    )
-    samples: dict[str, list[str]] = {}
-    for row in sample.select("lang", "text").toLocalIterator():
-        samples.setdefault(row.lang, []).append(row.text)
-    return LanguageModels(samples)
+    """Models from all distinct texts of rows (doc_id, text, lang)."""
+    texts = distinct_texts(labelled).select("lang", "text")
+    counts = texts.mapInPandas(_count_trigrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    trigrams: dict[str, Counter] = {}
+    for row in counts.toLocalIterator():
+        trigrams.setdefault(row.lang, Counter())[row.gram] = row.n
+    models = LanguageModels(trigrams)
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def own_costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at = {lang: j for j, lang in enumerate(shared.value.langs)}
+        for frame in batches:
+            frame = frame[[bool(LETTER.search(t)) for t in frame["text"]]]
+            yield pd.DataFrame({"lang": frame["lang"], "cost": [shared.value.costs(t)[at[lang]] for lang, t in zip(frame["lang"], frame["text"], strict=True)]})
+
+    usual = texts.mapInPandas(own_costs, "lang string, cost double").groupBy("lang").agg(F.percentile_approx("cost", 0.99).alias("cost"))
+    for row in usual.collect():
+        models.limits[models.langs.index(row.lang)] = REJECT_FACTOR * row.cost
+    return models
 
 
 def language_column(spark, models: LanguageModels):

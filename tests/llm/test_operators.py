@@ -124,6 +124,16 @@ def test_languages_on_held_out_texts(spark, texts):
     assert models.predict(None)[0] == models.predict("12 ?")[0] == "und"
 
 
+def test_language_models_learn_from_all_distinct_whole_texts(spark):
+    late = "abc " * 1500 + "xyz"
+    rows = [(i, "the same", "en", None) for i in range(900)] + [(1000 + i, f"{late} {i}", "en", None) for i in range(5)] + [(2000, "the same", "de", None)]
+    frame = spark.createDataFrame(rows, DOCS)
+    assert sorted(r.doc_id for r in language.distinct_texts(frame).collect()) == [0, *range(1000, 1005), 2000]
+    models = language.fit_languages(frame)
+    assert int(language._grams(language._codes("xyz"))[2]) in models.tables[0][0]
+    assert models.predict("xyz xyz")[0] == "en" and np.isfinite(models.limits).all()
+
+
 def test_toxic_texts_on_held_out_labels(spark):
     words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}r" for i in range(300)]
     rng = np.random.default_rng(1)
