@@ -8,9 +8,24 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsafe.llm import decontamination, language, pieces, quality, set_join, token_counts, toxicity, training_order, url_filter, warc
+from cabsafe.llm import (
+    decontamination,
+    filter_audit,
+    language,
+    phrases,
+    pieces,
+    quality,
+    set_join,
+    token_counts,
+    toxicity,
+    training_order,
+    url_filter,
+    warc,
+    word_pieces,
+)
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
 TOXIC_SCORE = 0.3
 
@@ -92,3 +107,27 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     score = toxicity.toxicity_column(toxicity.learn_insults(toxic_labels(documents, _table(spark, source_dir, "labels"))))
     scored = documents.select("doc_id", (_part("doc_id", 4) == 2).alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def word_piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of each document, and digests of its token ids and of the text they decode to."""
+    path = _tokenizer(WORD_TOKENIZER)
+    encode, decode = word_pieces.encode_column(spark, path), word_pieces.decode_column(spark, path)
+    coded = _table(spark, source_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest phrases of two to five words of each language."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five text filters removes in each order of the filters, by language."""
+    failed = filter_audit.failed_filters(_table(spark, source_dir, "documents"))
+    return filter_audit.filter_orders(failed, _table(spark, source_dir, "labels"))
