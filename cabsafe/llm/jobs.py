@@ -112,13 +112,13 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def word_piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of each document, and digests of its token ids and of the text they decode to."""
     path = _tokenizer(WORD_TOKENIZER)
-    encode, decode = word_pieces.encode_column(spark, path), word_pieces.decode_column(spark, path)
+    encode = word_pieces.encode_column(spark, path)
     coded = _table(spark, source_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return coded.select(
+    return word_pieces.decode(coded, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabsafe.session import checkpoint_dir
+from cabsafe.llm.steps import shuffles_dropped, stored
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -86,6 +86,14 @@ def chunk_dictionary(documents: DataFrame) -> DataFrame:
     return chunks.groupBy("lang", "chunk", "owned").agg(F.count(F.lit(1)).alias("times"))
 
 
+class Numbers(dict):
+    """Words by number, in the order in which they are met."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Numbered:
     """Chunks of one language as word numbers, 0 for the end of a piece or chunk."""
 
@@ -99,7 +107,7 @@ class Numbered:
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, str, Numbered]]:
     """Chunks gathered into portions of bounded size: the words by number, their hashes, a language and its chunks."""
-    numbers, held, size = {END: 0}, {}, 0
+    numbers, held, size = Numbers({END: 0}), {}, 0
 
     def portions():
         words = list(numbers)
@@ -112,9 +120,6 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes],
         for lang in sorted(set(rows[0])):
             chunks, owned, times = zip(*[r[1:] for r in zip(*rows) if r[0] == lang])
             tokens = b" . ".join(chunks).split(b" ")
-            for t in tokens:
-                if t not in numbers:
-                    numbers[t] = len(numbers)
             lengths = np.array([c.count(b" ") + 2 for c in chunks])
             lengths[-1] -= 1
             starts = np.cumsum(lengths) - lengths
@@ -126,7 +131,7 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes],
             size += len(tokens)
         if size >= PORTION_WORDS or len(numbers) >= NUMBERED_WORDS:
             yield from portions()
-            numbers, held, size = {END: 0}, {}, 0
+            numbers, held, size = Numbers({END: 0}), {}, 0
     yield from portions()
 
 
@@ -198,12 +203,11 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFr
 
     The row with the empty phrase has the number of all words of the language.
     """
-    checkpoint_dir(documents.sparkSession)
-    dictionary = chunk_dictionary(documents).checkpoint()
+    dictionary = stored(chunk_dictionary(documents))
 
     def frequent(shortest: int, longest: int, shorter: DataFrame | None = None) -> DataFrame:
         counted = count_phrases(dictionary, shortest, longest, shorter)
-        return counted.where((F.col("times") >= min_count) | (F.col("phrase") == "")).checkpoint()
+        return stored(counted.where((F.col("times") >= min_count) | (F.col("phrase") == "")))
 
     words = frequent(1, 1)
     pairs = frequent(2, 2, words)
@@ -225,10 +229,13 @@ def strongest(counted: DataFrame, top: int) -> DataFrame:
     )
     lefts = phrases.select("lang", F.col("phrase").alias("left"), F.col("times").alias("l"))
     rights = phrases.select("lang", F.col("phrase").alias("right"), F.col("times").alias("r"))
-    totals = counted.where("phrase = ''").select("lang", F.col("times").alias("n"))
+    # A language may hold most phrases, so each share of them meets its own copy of the total.
+    shares = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.hash("phrase"), F.lit(shares)).alias("share")
+    totals = counted.where("phrase = ''").select("lang", F.col("times").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
     score = F.expr("(1000 * cast(a AS decimal(19)) * cast(n AS decimal(19))) div (cast(l AS decimal(19)) * cast(r AS decimal(19)))")
     scored = (
-        cuts.join(lefts, ["lang", "left"]).join(rights, ["lang", "right"]).join(totals, "lang")
+        cuts.join(lefts, ["lang", "left"]).join(rights, ["lang", "right"]).select("*", share).join(totals, ["lang", "share"])
         .groupBy("lang", "phrase", "a", "n")
         .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
@@ -244,9 +251,8 @@ def strongest(counted: DataFrame, top: int) -> DataFrame:
     left = scored.join(inner, ["lang", "phrase"], "left").where("within IS NULL OR within < a").drop("within")
 
     # Each share of a language is cut to its first rows before the whole language is ranked.
-    shares = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    first = left.withColumn("share", F.pmod(F.hash("phrase"), F.lit(shares)))
+    first = left.select("*", share)
     first = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*best))).where(F.col("rank") <= top)
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long"))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
@@ -260,4 +266,6 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     longer frequent one is left out. NULL texts are empty, a NULL language counts as ``und``, and repeated
     documents count each time.
     """
-    return strongest(frequent_phrases(documents, min_count), top)
+    with shuffles_dropped(documents.sparkSession):
+        counted = frequent_phrases(documents, min_count)
+    return strongest(counted, top)

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabsafe.llm.steps import shuffles_dropped
+
 SHINGLE = 5
 #: Most frequent shingles that the order of rarity knows; it decides speed only.
 KNOWN_FREQUENT = 200_000
@@ -34,7 +35,6 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB,
 _BASE = 0xD1342543DE82EF95
 #: Mask of the place in a number that holds a size and a place.
 _PLACE = (1 << 32) - 1
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _powers(base: int) -> np.ndarray:
@@ -221,23 +221,12 @@ def _possible(x: Column, y: Column) -> Column:
     return (7 * follow >= 3 * (n + m)) & (4 * F.least(n, m) >= 3 * F.greatest(n, m))
 
 
-@contextmanager
-def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each step once its result is checkpointed."""
-    before = spark.conf.get(_DROP_SHUFFLES, "false")
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): set size and the smallest doc_id that links lead to.
 
     Documents without words, or without text, link with nothing.
     """
-    with _shuffles_dropped(documents.sparkSession):
+    with shuffles_dropped(documents.sparkSession):
         copies, groups = _classes(documents)
     return (
         copies.join(groups.withColumnRenamed("doc_id", "first"), "first", "left")

@@ -12,11 +12,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = regex.compile(r"\s+")
 #: Encoded words, and runs of characters between blanks, that a worker keeps; the least recently used go first.
-CACHED = 200_000
+CACHED = 100_000
 #: Longer ones are not kept.
 CACHED_CHARS = 32
 #: In place of a symbol that has been merged into the one before.
@@ -127,14 +128,9 @@ def encode_column(spark, path: str):
     return F.arrow_udf(encode, "array<int>")
 
 
-def decode_column(spark, path: str):
-    """A column function: the vocabulary strings of token ids, one space between two; no ids give an empty text."""
-    shared = spark.sparkContext.broadcast(_description(path))
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordPieces(shared.value).names
-        names = np.array([known.get(i, "") for i in range(max(known) + 1)], object)
-        for rows in batches:
-            yield pa.array(["" if not row.is_valid else " ".join(names[row.values.to_numpy()]) for row in rows], pa.string())
-
-    return F.arrow_udf(decode, "string")
+def decode(coded: DataFrame, path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """Add ``text``: the vocabulary strings of the token ids, one space between two; no ids give an empty text."""
+    known = WordPieces(_description(path)).names
+    names = coded.sparkSession.createDataFrame([([known.get(i, "") for i in range(max(known) + 1)],)], "names array<string>")
+    joined = F.array_join(F.transform(ids, lambda i: F.get("_names", i)), " ")
+    return coded.withColumn("_names", names.scalar()).withColumn(text, F.coalesce(joined, F.lit(""))).drop("_names")

@@ -19,8 +19,8 @@ def test_ids_and_decoded_texts_equal_the_library(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text").union(
         spark.createDataFrame(odd_documents(), ODD_SCHEMA).select("text")
     )
-    encode, decode = word_pieces.encode_column(spark, MODEL), word_pieces.decode_column(spark, MODEL)
-    rows = documents.select("text", encode("text").alias("ids")).select("*", decode("ids").alias("decoded")).collect()
+    encode = word_pieces.encode_column(spark, MODEL)
+    rows = word_pieces.decode(documents.select("text", encode("text").alias("ids")), MODEL).collect()
     assert len(rows) > 200
     for row in rows:
         ids = plain.encode(row.text or "", add_special_tokens=False).ids
@@ -34,6 +34,6 @@ def test_every_byte_has_its_own_character():
 
 
 def test_empty_table_and_missing_ids(spark):
-    encode, decode = word_pieces.encode_column(spark, MODEL), word_pieces.decode_column(spark, MODEL)
+    encode = word_pieces.encode_column(spark, MODEL)
     assert spark.createDataFrame([], "text string").select(encode("text")).isEmpty()
-    assert spark.range(1).select(decode(F.lit(None).cast("array<int>")).alias("t")).first().t == ""
+    assert word_pieces.decode(spark.range(1).select(F.lit(None).cast("array<int>").alias("ids")), MODEL).first().decoded == ""
