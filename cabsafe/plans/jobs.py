@@ -22,11 +22,12 @@ from cabsafe.functions import (
     percent_ratio,
     rating_category,
 )
+from cabsafe.operators.copies import drop_copies
 from cabsafe.operators.numbering import number_rows
-from cabsafe.plans import classifier, curation, metrics, pipelines, profiling, reports
+from cabsafe.plans import classifier, curation, driving, metrics, pipelines, profiling, reports, roster
 from cabsafe.session import as_of_date, checkpoint_dir, new_run_id, store_dir
 from cabsafe.operators.statistics import describe_numeric
-from cabsafe.schemas import PRIMARY_KEYS, SENSOR
+from cabsafe.schemas import DRIVERS, PRIMARY_KEYS, RAW_SCHEMAS, REVIEWS, SAFETY, SENSOR
 from cabsafe.sources import checks, chunks, loads, store, tables
 
 # ---------------------------------------------------------------- inputs
@@ -80,37 +81,65 @@ def _run_base(spark: SparkSession, job: str) -> str:
 # ---------------------------------------------------------------- loading and checks
 
 
+def _store(spark: SparkSession, job: str, tables_: dict[str, DataFrame], run_id: str | None = None) -> DataFrame:
+    """Store the tables of a job as one run; returns the stored rows of the first."""
+    base, run_id = _run_base(spark, job), run_id or new_run_id()
+    store.publish(spark, base, tables_, run_id=run_id)
+    return spark.read.parquet(store.run_table_path(base, run_id, next(iter(tables_))))
+
+
+def _store_drivers(spark: SparkSession, raw: DataFrame, run_id: str | None = None) -> DataFrame:
+    result = loads.load_drivers(raw)
+    return _store(spark, "load_drivers", {"drivers": result.accepted, "drivers_rejected": result.rejected}, run_id)
+
+
+def _store_trips(spark: SparkSession, raw: DataFrame, raw_drivers: DataFrame, run_id: str | None = None) -> DataFrame:
+    result = loads.load_safety_status(raw)
+    unknown = loads.unknown_driver_trips(result.accepted, raw_drivers)
+    kept = {"safety_status": result.accepted, "safety_status_rejected": result.rejected, "trips_with_unknown_driver": unknown}
+    return _store(spark, "load_safety_status", kept, run_id)
+
+
 def load_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store accepted drivers and quarantine the rejected rows; returns the stored accepted rows."""
-    result = loads.load_drivers(tables.read_drivers(spark, source_dir))
-    base = _run_base(spark, "load_drivers")
-    run_id = new_run_id()
-    store.publish(spark, base, {"drivers": result.accepted, "drivers_rejected": result.rejected}, run_id=run_id)
-    return spark.read.parquet(store.run_table_path(base, run_id, "drivers"))
+    return _store_drivers(spark, tables.read_drivers(spark, source_dir))
 
 
 def load_safety_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store accepted trips, quarantine key conflicts, report trips of unknown drivers."""
-    result = loads.load_safety_status(tables.read_safety(spark, source_dir))
-    unknown = loads.unknown_driver_trips(result.accepted, tables.read_drivers(spark, source_dir))
-    base = _run_base(spark, "load_safety_status")
-    run_id = new_run_id()
-    store.publish(
-        spark,
-        base,
-        {
-            "safety_status": result.accepted,
-            "safety_status_rejected": result.rejected,
-            "trips_with_unknown_driver": unknown,
-        },
-        run_id=run_id,
-    )
-    return spark.read.parquet(store.run_table_path(base, run_id, "safety_status"))
+    return _store_trips(spark, tables.read_safety(spark, source_dir), tables.read_drivers(spark, source_dir))
 
 
 def load_sensor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All readings of the sensor parts, unchanged; fails when a sensor_id repeats."""
-    return loads.load_sensor(spark, [tables.table_path(source_dir, "sensor")])
+    """Store all readings of the sensor parts, unchanged, as one table; fails when a sensor_id repeats."""
+    return _store(spark, "load_sensor", {"sensor": loads.load_sensor(spark, [tables.table_path(source_dir, "sensor")])})
+
+
+def drop_resent_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings without the copies that a phone sent again under a new sensor_id."""
+    return drop_copies(tables.read_sensor(spark, source_dir), PRIMARY_KEYS[SENSOR])
+
+
+def erase_drivers(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
+    """Erase the drivers in ``requests`` (driver_id) from all stored tables; table_name, rows_erased, rows_kept.
+
+    What remains of the raw tables is stored, then loaded and curated again, so the newest run of every
+    store, its quarantined rows and CSV copies included, has no erased row. The runs that may still have
+    some, reports and profiles among them, are stored as ``runs_to_delete`` for the owner of the folder,
+    since the store itself deletes nothing. Stopped part way, the job starts again from the raw tables.
+    """
+    raw = {name: tables.read_table(spark, source_dir, name) for name in RAW_SCHEMAS}
+    run_id = new_run_id()
+    checkpoint_dir(spark)
+    _store(spark, "remaining", roster.without_drivers(raw, requests), run_id)
+    left = {name: spark.read.parquet(store.run_table_path(_run_base(spark, "remaining"), run_id, name)) for name in raw}
+    drivers = _store_drivers(spark, left[DRIVERS], run_id)
+    trips = _store_trips(spark, left[SAFETY], left[DRIVERS], run_id)
+    readings = _store(spark, "load_sensor", {"sensor": left[SENSOR]}, run_id)
+    pipelines.run_etl(spark, drivers, trips, readings, _run_base(spark, "curated"), as_of_date(spark), run_id)
+    _store(spark, "erasures", {"runs_to_delete": store.other_runs(spark, store_dir(spark), [run_id])}, run_id)
+    counts = [(name, raw[name].count(), left[name].count()) for name in raw]
+    return spark.createDataFrame([(n, given - kept, kept) for n, given, kept in counts], "table_name string, rows_erased long, rows_kept long")
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +198,8 @@ def sensor_drop_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reading_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    return curation.reading_drop_reasons(tables.read_sensor(spark, source_dir))
+    """Store the readings that outlier removal drops, with their reason, beside the curated readings."""
+    return _store(spark, "curated", {"reading_drops": curation.reading_drop_reasons(tables.read_sensor(spark, source_dir))})
 
 
 def interpolate_trip_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,9 +266,39 @@ def readings_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def calibrate_acceleration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acceleration of every reading in m/s², with motion apart from gravity."""
+    checkpoint_dir(spark)
+    return driving.calibrate_acceleration(tables.read_sensor(spark, source_dir))
+
+
+def gyro_anomaly_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the gyroscope stayed anomalous within each trip, for reviewing incidents."""
+    return driving.gyro_anomaly_episodes(loaded_trips(spark, source_dir), tables.read_sensor(spark, source_dir))
+
+
 # ---------------------------------------------------------------- drivers and trips
 
 
+def standardise_driver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the loaded drivers with one spelling per brand and gender, and the values that nobody recognises."""
+    drivers = loaded_drivers(spark, source_dir)
+    found = {"drivers": roster.standardise_categories(drivers), "unrecognised_categories": roster.unrecognised_categories(drivers)}
+    return _store(spark, "driver_categories", found)
+
+
+def apply_trip_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all loaded trips with the reviewers' labels beside the recorded ones; the effect on each driver."""
+    drivers, trips, _ = loaded_tables(spark, source_dir)
+    reviewed = _store(spark, "reviews", {"trips": roster.reviewed_trips(trips, tables.read_table(spark, source_dir, REVIEWS))})
+    return roster.review_effects(drivers, reviewed)
+
+
+def driver_exposure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance and time on the road of each driver, and their dangerous trips per 1,000 km."""
+    return driving.driver_exposure_report(*loaded_tables(spark, source_dir))
+
+
 def gender_brand_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return curation.driver_codes(loaded_drivers(spark, source_dir))
 
@@ -300,7 +360,7 @@ def driver_danger_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def driver_accuracy_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.driver_accuracy_profile(*loaded_tables(spark, source_dir))
+    return metrics.driver_accuracy_profile(loaded_trips(spark, source_dir), tables.read_sensor(spark, source_dir))
 
 
 def brand_accuracy_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,9 +446,13 @@ def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_danger_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit a danger classifier on the labelled loaded trips and predict every loaded trip."""
-    _, trips, sensor = loaded_tables(spark, source_dir)
-    return classifier.classify_trips(trips, sensor)
+    """Fit a danger classifier on the reviewed loaded trips and predict every loaded trip.
+
+    Reviewers judged the drive itself; the recorded labels say little about it and are not learned.
+    """
+    reviewed = roster.reviewed_trips(loaded_trips(spark, source_dir), tables.read_table(spark, source_dir, REVIEWS))
+    trips = reviewed.withColumn("label", F.when(F.col("reviewed"), F.col("label")))
+    return classifier.classify_trips(trips, tables.read_sensor(spark, source_dir))
 
 
 # ---------------------------------------------------------------- driver views

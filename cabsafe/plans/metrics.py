@@ -126,12 +126,12 @@ def accuracy_band(acc_sum: str = "acc_sum", acc_n: str = "acc_n") -> Column:
     )
 
 
-def driver_accuracy_profile(drivers: DataFrame, trips: DataFrame, sensor: DataFrame) -> DataFrame:
-    """Per loaded driver with readings: mean_accuracy, total_time (sum of sec), accuracy_category."""
-    totals = driver_reading_totals(trips, sensor).join(
-        drivers.select("driver_id"), "driver_id", "left_semi"
-    )
-    return totals.select(
+def driver_accuracy_profile(trips: DataFrame, sensor: DataFrame) -> DataFrame:
+    """Per driver with readings: mean_accuracy, total_time (sum of sec), accuracy_category.
+
+    Drivers come from the trips, so one that the roster does not know is profiled too.
+    """
+    return driver_reading_totals(trips, sensor).select(
         "driver_id",
         F.try_divide(F.col("acc_sum").cast("double"), F.col("acc_n").cast("double")).alias("mean_accuracy"),
         F.col("sec_sum").cast("double").alias("total_time"),

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the jobs compute, over the raw tables as views.
 
-The views are ``drivers``, ``safety_status`` and ``sensor``. Each statement is written directly at
+The views are ``drivers``, ``safety_status``, ``sensor`` and ``trip_reviews``. Each statement is written directly at
 the grain the definition uses (often reading grain, with plain window functions), independent of the
 distributed plans in the jobs, so that the two can be compared. The reporting date is 2024-01-01.
 """
@@ -289,9 +289,93 @@ SELECT t.driver_id,
             WHEN count(s.accuracy) > 0 AND sum(s.accuracy) < 17 * count(s.accuracy) THEN 'moderately accurate'
             ELSE 'inaccurate' END AS accuracy_category
 FROM loaded_trips t JOIN sensor s ON t.bookingid = s.bookingid
+WHERE t.driver_id IS NOT NULL
+GROUP BY t.driver_id"""
+
+DROP_RESENT_READINGS_SQL = """
+SELECT s.* FROM sensor s WHERE NOT EXISTS (
+    SELECT 1 FROM sensor e
+    WHERE e.sensor_id < s.sensor_id AND e.bookingid IS NOT DISTINCT FROM s.bookingid AND e.sec IS NOT DISTINCT FROM s.sec
+      AND e.accuracy IS NOT DISTINCT FROM s.accuracy AND e.bearing IS NOT DISTINCT FROM s.bearing
+      AND e.acc_x IS NOT DISTINCT FROM s.acc_x AND e.acc_y IS NOT DISTINCT FROM s.acc_y AND e.acc_z IS NOT DISTINCT FROM s.acc_z
+      AND e.gyro_x IS NOT DISTINCT FROM s.gyro_x AND e.gyro_y IS NOT DISTINCT FROM s.gyro_y AND e.gyro_z IS NOT DISTINCT FROM s.gyro_z
+      AND e.speed IS NOT DISTINCT FROM s.speed)"""
+
+CALIBRATE_ACCELERATION_SQL = """
+WITH whole AS (
+    SELECT *, avg(sqrt(acc_x * acc_x + acc_y * acc_y + acc_z * acc_z)) OVER (PARTITION BY bookingid) < 4.905 AS in_g
+    FROM sensor WHERE bookingid IS NOT NULL AND acc_x + acc_y + acc_z IS NOT NULL
+),
+trip AS (
+    SELECT bookingid, any_value(in_g) AS in_g, CASE WHEN any_value(in_g) THEN 9.81::DOUBLE ELSE 1 END AS f,
+           avg(acc_x) AS x, avg(acc_y) AS y, avg(acc_z) AS z
+    FROM whole GROUP BY bookingid
+)
+SELECT s.sensor_id, s.bookingid, acc_x * coalesce(f, 1) AS acc_x, acc_y * coalesce(f, 1) AS acc_y, acc_z * coalesce(f, 1) AS acc_z,
+       t.in_g AS recorded_in_g, f * sqrt((acc_x - x) ^ 2 + (acc_y - y) ^ 2 + (acc_z - z) ^ 2) AS motion_acceleration
+FROM sensor s LEFT JOIN trip t ON s.bookingid = t.bookingid"""
+
+GYRO_ANOMALY_EPISODES_SQL = f"""WITH {LOADED_TABLES_SQL},{_gyro_ctes(False)},
+r AS (
+    SELECT s.*, sqrt((gyro_x - cx) * (gyro_x - cx) + (gyro_y - cy) * (gyro_y - cy) + (gyro_z - cz) * (gyro_z - cz)) AS d
+    FROM sensor s, c
+),
+flagged AS (
+    SELECT *, d > th AS hit, row_number() OVER (PARTITION BY bookingid ORDER BY sec, sensor_id) AS place
+    FROM r, thr WHERE bookingid IS NOT NULL AND sec < 100000 AND d IS NOT NULL
+),
+runs AS (
+    SELECT *, place - row_number() OVER (PARTITION BY bookingid ORDER BY place) AS run FROM flagged WHERE hit
+)
+SELECT u.bookingid, row_number() OVER (PARTITION BY u.bookingid ORDER BY min(place)) AS episode, any_value(t.driver_id) AS driver_id,
+       min(sec) AS first_sec, max(sec) AS last_sec, count(*) AS readings, max(d) AS max_deviation
+FROM runs u LEFT JOIN loaded_trips t ON u.bookingid = t.bookingid
+GROUP BY u.bookingid, run"""
+
+DRIVER_EXPOSURE_REPORT_SQL = f"""WITH {LOADED_TABLES_SQL},
+moments AS (
+    SELECT bookingid, sec, avg(speed) AS speed FROM sensor
+    WHERE sec >= 0 AND sec < 100000 AND speed >= 0 AND speed < 200 GROUP BY bookingid, sec
+),
+steps AS (SELECT *, lead(sec) OVER (PARTITION BY bookingid ORDER BY sec) - sec AS step FROM moments),
+driven AS (
+    SELECT bookingid, sum(speed * step::DOUBLE) AS metres, sum(step)::DOUBLE AS seconds
+    FROM steps WHERE step <= 60 GROUP BY bookingid HAVING metres > 0
+)
+SELECT t.driver_id, count(*) AS trips, count(*) FILTER (label = 1) AS dangerous_trips, sum(metres) / 1000 AS distance_km,
+       sum(seconds) / 3600 AS recorded_hours, count(*) FILTER (label = 1) / (sum(metres) / 1000) * 1000 AS dangerous_trips_per_1000_km
+FROM driven d JOIN loaded_trips t ON d.bookingid = t.bookingid
 WHERE t.driver_id IN (SELECT driver_id FROM loaded_drivers)
 GROUP BY t.driver_id"""
 
+STANDARDISE_DRIVER_CATEGORIES_SQL = f"""WITH {LOADED_TABLES_SQL},
+bare AS (
+    SELECT *, translate(gender, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz') AS g,
+           translate(car_brand, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ -', 'abcdefghijklmnopqrstuvwxyz') AS b
+    FROM loaded_drivers
+)
+SELECT driver_id, driver_name, date_of_birth, no_of_years_driving_exp,
+       CASE g WHEN 'male' THEN 'Male' WHEN 'm' THEN 'Male' WHEN 'female' THEN 'Female' WHEN 'f' THEN 'Female'
+           WHEN '' THEN NULL ELSE gender END AS gender,
+       CASE b WHEN 'audi' THEN 'Audi' WHEN 'bmw' THEN 'BMW' WHEN 'honda' THEN 'Honda' WHEN 'hyundai' THEN 'Hyundai' WHEN 'kia' THEN 'Kia'
+           WHEN 'lexus' THEN 'Lexus' WHEN 'mazda' THEN 'Mazda' WHEN 'mercedesbenz' THEN 'Mercedes-Benz' WHEN 'mitsubishi' THEN 'Mitsubishi'
+           WHEN 'nissan' THEN 'Nissan' WHEN 'toyota' THEN 'Toyota' WHEN 'volkswagen' THEN 'Volkswagen' WHEN 'vw' THEN 'Volkswagen'
+           WHEN '' THEN NULL ELSE car_brand END AS car_brand,
+       car_model_year, driver_rating
+FROM bare"""
+
+APPLY_TRIP_REVIEWS_SQL = f"""WITH {LOADED_TABLES_SQL},
+trips AS (
+    SELECT t.*, r.label IN (0, 1) AS reviewed, CASE WHEN r.label IN (0, 1) THEN r.label ELSE t.label END AS new
+    FROM loaded_trips t LEFT JOIN trip_reviews r ON t.bookingid = r.bookingid
+)
+SELECT driver_id, count(bookingid) AS trips, count(*) FILTER (reviewed) AS reviewed_trips,
+       count(*) FILTER (new IS DISTINCT FROM label) AS changed_trips,
+       CAST(sum(label) AS DOUBLE) / count(bookingid) * 100 AS percent_danger_before,
+       CAST(sum(new) AS DOUBLE) / count(bookingid) * 100 AS percent_danger_after
+FROM trips WHERE driver_id IN (SELECT driver_id FROM loaded_drivers)
+GROUP BY driver_id"""
+
 LOAD_DRIVERS_SQL = f"WITH {LOADED_TABLES_SQL} SELECT * FROM loaded_drivers"
 LOAD_SAFETY_STATUS_SQL = f"WITH {LOADED_TABLES_SQL} SELECT * FROM loaded_trips"
 LOAD_SENSOR_SQL = "SELECT * FROM sensor"
@@ -733,4 +817,10 @@ ORACLE_SQL = {
     "bookings_per_driver_histogram": BOOKINGS_PER_DRIVER_HISTOGRAM_SQL,
     "trip_accuracy_histogram": TRIP_ACCURACY_HISTOGRAM_SQL,
     "trip_duration_histogram": TRIP_DURATION_HISTOGRAM_SQL,
+    "drop_resent_readings": DROP_RESENT_READINGS_SQL,
+    "calibrate_acceleration": CALIBRATE_ACCELERATION_SQL,
+    "gyro_anomaly_episodes": GYRO_ANOMALY_EPISODES_SQL,
+    "driver_exposure_report": DRIVER_EXPOSURE_REPORT_SQL,
+    "standardise_driver_categories": STANDARDISE_DRIVER_CATEGORIES_SQL,
+    "apply_trip_reviews": APPLY_TRIP_REVIEWS_SQL,
 }

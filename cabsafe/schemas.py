@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 DRIVERS = "drivers"
 SAFETY = "safety_status"
 SENSOR = "sensor"
+REVIEWS = "trip_reviews"
 
 DRIVERS_SCHEMA = T.StructType(
     [
@@ -50,7 +51,9 @@ SENSOR_SCHEMA = T.StructType(
     ]
 )
 
-RAW_SCHEMAS = {DRIVERS: DRIVERS_SCHEMA, SAFETY: SAFETY_SCHEMA, SENSOR: SENSOR_SCHEMA}
+REVIEWS_SCHEMA = T.StructType([T.StructField("bookingid", T.LongType()), T.StructField("label", T.IntegerType())])
+
+RAW_SCHEMAS = {DRIVERS: DRIVERS_SCHEMA, SAFETY: SAFETY_SCHEMA, SENSOR: SENSOR_SCHEMA, REVIEWS: REVIEWS_SCHEMA}
 PRIMARY_KEYS = {DRIVERS: "driver_id", SAFETY: "bookingid", SENSOR: "sensor_id"}
 
 # Declared varchar limits of the driver roster, in characters.

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("drivers", "safety_status", "sensor")
+TABLES = ("drivers", "safety_status", "sensor", "trip_reviews")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
