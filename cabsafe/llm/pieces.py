@@ -3,43 +3,28 @@
 from __future__ import annotations
 
 import hashlib
-import heapq
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 #: No piece has a space behind another character, so no merge crosses these segments.
 SEGMENT = re.compile(r" *[^ ]+| +")
-#: Encoded segments kept since the last change of caches; frequent ones move on from the cache before.
-CACHED_SEGMENTS = 200_000
+#: Segments met so often since the last count began are worth keeping.
+OFTEN = 1
+#: Segments counted, and results kept, before both begin anew; longer segments are never kept.
+KEPT = 200_000
 CACHED_CHARS = 32
 #: Candidates decided at once.
 DECIDED = 1 << 18
 
 
-class Segments(dict):
-    """Segments with the candidates skipped in them: number of candidates met, and ids as 32-bit numbers."""
-
-    def __init__(self, merge: Callable[[str, tuple[int, ...]], tuple[int, list[int]]]):
-        self.merge, self.before = merge, {}
-
-    def __missing__(self, key: tuple[str, tuple[int, ...]]) -> tuple[int, bytes]:
-        found = self.before.get(key)
-        if found is None:
-            met, ids = self.merge(*key)
-            found = met, np.array(ids, np.int32).tobytes()
-        if len(self) >= CACHED_SEGMENTS:
-            self.before = dict(self)
-            self.clear()
-        if len(key[0]) <= CACHED_CHARS:
-            self[key] = found
-        return found
-
-
 def skipped_candidates(key: int, n: int, dropout: float) -> np.ndarray:
     """Those of a text's candidates 0 to ``n`` - 1 that a hash under the text's key skips."""
     found = []
@@ -58,12 +43,10 @@ class Pieces:
     """The pieces of a merge-type model with byte fallback; spaces are written as spaces."""
 
     ids: dict[str, int]
-    scores: dict[str, float]
+    ranks: dict[str, int]
     bytes_at: list[int]
-    cache: Segments = field(init=False)
-
-    def __post_init__(self):
-        self.cache = Segments(self._merge)
+    met: dict[str, int] = field(default_factory=dict)
+    kept: dict[str | tuple[str, int], tuple[int, bytes]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -72,76 +55,87 @@ class Pieces:
         sp = sentencepiece.SentencePieceProcessor(model_file=path)
         plain = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         names = {i: sp.id_to_piece(i).replace("▁", " ") for i in plain}
-        return cls({p: i for i, p in names.items()}, {p: sp.get_score(i) for i, p in names.items()}, [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        order = {score: rank for rank, score in enumerate(sorted({sp.get_score(i) for i in plain}, reverse=True))}
+        ranks = {p: order[sp.get_score(i)] for i, p in names.items()}
+        return cls({p: i for i, p in names.items()}, ranks, [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def encode(self, text: str, dropout: float = 0.0, seed: int = 0) -> np.ndarray:
-        """Token ids; each candidate merge is skipped by a hash of seed, text, segment and candidate.
-
-        A cached result depends on the segment and its skipped candidates alone, so it holds for any text.
-        """
+        """Token ids; each candidate merge is skipped by a hash of seed, text, segment and candidate."""
         segments = SEGMENT.findall(" " + text)
         if not dropout:
-            return np.frombuffer(b"".join([self.cache[s, ()][1] for s in segments]), np.int32)
+            return np.frombuffer(b"".join([self._segment(s, ()) for s in segments]), np.int32)
         digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8, salt=seed.to_bytes(8, "little", signed=True))
         # A segment meets fewer than three candidates for each of its characters.
         starts = np.cumsum([0, *map(len, segments)]) * 3
         skipped = skipped_candidates(int.from_bytes(digest.digest(), "little"), int(starts[-1]), dropout)
         places = np.searchsorted(skipped, starts)
         skips = (skipped - np.repeat(starts[:-1], np.diff(places))).tolist()
-        places, found = places.tolist(), []
-        for segment, at, end in zip(segments, places, places[1:]):
-            if len(segment) > CACHED_CHARS:
-                found.append(self.cache[segment, tuple(skips[at:end])][1])
-                continue
-            taken: tuple[int, ...] = ()
-            met, ids = self.cache[segment, taken]
-            while at < end and skips[at] < met:
-                taken += (skips[at],)
-                met, ids = self.cache[segment, taken]
-                at += 1
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
-
-    def _merge(self, segment: str, skips: tuple[int, ...]) -> tuple[int, list[int]]:
-        """Merge neighbours from the best score down, leftmost first, but for the candidates at ``skips``.
-
-        Gives the number of candidates met and the ids.
+        places = places.tolist()
+        return np.frombuffer(b"".join([self._segment(s, skips[a:b]) for s, a, b in zip(segments, places, places[1:])]), np.int32)
+
+    def _segment(self, segment: str, skips: Sequence[int]) -> bytes:
+        """Ids of a segment whose candidates at ``skips`` are skipped, if they come up.
+
+        Each segment is merged once, but a frequent one's results with no skip and with one are kept, under
+        the skip that did come up, so they hold for any text. More skips seldom come up alike again.
+        """
+        times = self.met.get(segment, 0)
+        if times < OFTEN:
+            if len(segment) <= CACHED_CHARS:
+                if len(self.met) >= KEPT:
+                    self.met.clear()
+                self.met[segment] = times + 1
+            return self._merge(segment, skips)[1]
+        met, ids = self.kept.get(segment) or self._keep(segment, segment, ())
+        if skips and skips[0] < met:
+            key = segment, skips[0]
+            met, ids = self.kept.get(key) or self._keep(key, segment, skips[:1])
+            if len(skips) > 1 and skips[1] < met:
+                return self._merge(segment, skips)[1]
+        return ids
+
+    def _keep(self, key: str | tuple[str, int], segment: str, skips: Sequence[int]) -> tuple[int, bytes]:
+        if len(self.kept) >= KEPT:
+            self.kept.clear()
+        self.kept[key] = found = self._merge(segment, skips)
+        return found
+
+    def _merge(self, segment: str, skips: Sequence[int]) -> tuple[int, bytes]:
+        """Merge neighbours from the best rank down, leftmost first, but for the candidates at ``skips``.
+
+        Gives the number of candidates met and the ids as 32-bit numbers.
         """
-        met, left_out = 0, set(skips)
         parts: list[str | None] = list(segment)
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        agenda: list[tuple[float, int, int]] = []
-
-        def propose(left: int) -> None:
-            right = after[left]
-            if left >= 0 and right < len(parts):
-                score = self.scores.get(parts[left] + parts[right])
-                if score is not None:
-                    heapq.heappush(agenda, (-score, left, len(parts[left]) + len(parts[right])))
-
-        for i in range(len(parts) - 1):
-            propose(i)
-        while agenda:
-            _, left, length = heapq.heappop(agenda)
-            right = after[left]
-            if parts[left] is None or right >= len(parts) or len(parts[left]) + len(parts[right]) != length:
-                continue
-            met += 1
-            if met - 1 in left_out:
-                continue
-            parts[left] += parts[right]
-            parts[right] = None
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            propose(left)
-            if before[left] >= 0:
-                propose(before[left])
-        ids: list[int] = []
+        end, rank_of, met = len(parts), self.ranks.get, 0
+        # An agenda entry is the rank, then the place of its left part; it is stale if these parts have changed.
+        agenda = [rank * end + i for i, rank in enumerate(map(rank_of, map(add, parts, parts[1:]))) if rank is not None]
+        if agenda:
+            heapify(agenda)
+            after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+            while agenda:
+                rank, left = divmod(heappop(agenda), end)
+                right = after[left]
+                if parts[left] is None or right == end or rank_of(merged := parts[left] + parts[right]) != rank:
+                    continue
+                met += 1
+                if met - 1 in skips:
+                    continue
+                parts[left], parts[right] = merged, None
+                after[left] = right = after[right]
+                if right != end:
+                    before[right] = left
+                    if (rank := rank_of(merged + parts[right])) is not None:
+                        heappush(agenda, rank * end + left)
+                if (left := before[left]) >= 0 and (rank := rank_of(parts[left] + merged)) is not None:
+                    heappush(agenda, rank * end + left)
+        ids = array("i")
         for part in parts:
             if part is not None:
-                ids += [self.ids[part]] if part in self.ids else [self.bytes_at[b] for b in part.encode("utf-8", "surrogatepass")]
-        return met, ids
+                if (known := self.ids.get(part)) is not None:
+                    ids.append(known)
+                else:
+                    ids.extend([self.bytes_at[b] for b in part.encode("utf-8", "surrogatepass")])
+        return met, ids.tobytes()
 
     def decoder(self) -> dict[int, bytes]:
         return {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes_at)}
@@ -158,14 +152,18 @@ def encode_column(spark, path: str, dropout: float = 0.1, seed: int = 1):
     """
     shared = spark.sparkContext.broadcast(Pieces.load(path))
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces, names = shared.value, shared.value.decoder()
         for texts in batches:
-            ids = [np.zeros(0, np.int32) if t is None else pieces.encode(t, dropout, seed) for t in texts]
-            same = [t is None or decode(i, names) == t for t, i in zip(texts, ids, strict=True)]
-            yield pd.DataFrame({"ids": ids, "n_tokens": [len(i) for i in ids], "lossless": same})
-
-    return F.pandas_udf(encode, "ids array<int>, n_tokens long, lossless boolean")
+            ids, same = [], []
+            for text in map(pa.Scalar.as_py, texts):
+                ids.append(b"" if text is None else pieces.encode(text, dropout, seed).tobytes())
+                same.append(text is None or decode(np.frombuffer(ids[-1], np.int32), names) == text)
+            counts = [len(i) // 4 for i in ids]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield pa.StructArray.from_arrays([lists, pa.array(counts, pa.int64()), pa.array(same, pa.bool_())], ["ids", "n_tokens", "lossless"])
+
+    return F.arrow_udf(encode, "ids array<int>, n_tokens long, lossless boolean")
 
 
 def decode_column(spark, path: str):
