@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabsafe.session import checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -17,55 +21,88 @@ SUMMARY_SCHEMA = (
 )
 
 
+@dataclass
+class PairMoments:
+    """For each pair (i, j) of columns, over the rows where both have a value: moments of i, and their product.
+
+    Those of j are the same matrices mirrored.
+    """
+
+    n: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, there: np.ndarray) -> PairMoments:
+        """Moments of rows of values; ``there`` marks those that are not NULL. A NaN makes its pairs NaN."""
+        broken = np.isnan(values) & there
+        # Counted from the first value of its column, a constant column has no spread at all.
+        shift = np.nan_to_num(values[there.argmax(0), np.arange(values.shape[1])])
+        x, there = np.where(there & ~broken, values - shift, 0.0), there.astype(float)
+        n = there.T @ there
+        mean = x.T @ there / np.maximum(n, 1)
+        products = x.T @ x - n * mean * mean.T
+        lost = broken.T.astype(float) @ there
+        products[lost + lost.T > 0] = np.nan
+        return cls(n, mean + shift[:, None], np.maximum((x * x).T @ there - n * mean**2, 0.0), products)
+
+    def merge(self, other: PairMoments) -> PairMoments:
+        n = self.n + other.n
+        apart, share = other.mean - self.mean, other.n / np.maximum(n, 1)
+        weight = self.n * share
+        return PairMoments(
+            n, self.mean + apart * share, self.squares + other.squares + apart**2 * weight,
+            self.products + other.products + apart * apart.T * weight,
+        )
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each unordered pair of columns of a task's rows."""
+    found = None
+    for batch in batches:
+        if batch.num_rows:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            there = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            moments = PairMoments.of(values, there)
+            found = found.merge(moments) if found else moments
+    if found:
+        i, j = np.triu_indices(len(found.n))
+        columns = {
+            "i": i.astype(np.int32), "j": j.astype(np.int32), "n": found.n[i, j], "mx": found.mean[i, j], "my": found.mean[j, i],
+            "sxx": found.squares[i, j], "syy": found.squares[j, i], "sxy": found.products[i, j],
+        }
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, the diagonal included.
 
-    Each pair uses the rows where both values are non-NULL. Every row is turned into one cell per
-    unordered pair, and one grouped aggregation computes the co-moments ``regr_sxy``, ``regr_sxx`` and
-    ``regr_syy`` per pair with Spark's stable streaming update, combined map-side. (A single wide
-    aggregate over all pairs exceeds the generated-code size limit and runs interpreted, several
-    times slower.) A pair with fewer than two rows or a constant side gets NULL.
+    Each pair uses the rows where both values are non-NULL. Every task reduces its rows to one small matrix
+    of co-moments, computed when called; Spark merges these, counting from the smallest mean so that large
+    values keep their precision. A pair with fewer than two rows or a constant side gets NULL.
     Columns: column_a, column_b, corr.
     """
     columns = list(columns)
-    x = [F.col(c).cast("double") for c in columns]
-    pairs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("x"), x[j].alias("y"))
-        for i in range(len(columns))
-        for j in range(i, len(columns))
-    ]
-    cells = (
-        df.select(F.explode(F.array(*pairs)).alias("p"))
-        .select("p.*")
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    )
-    moments = cells.groupBy("i", "j").agg(
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
+    checkpoint_dir(df.sparkSession)
+    read = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    parts = read.mapInArrow(_task_moments, "i int, j int, n double, mx double, my double, sxx double, syy double, sxy double")
+    parts = parts.where("n > 0").checkpoint()
+    least = parts.groupBy("i", "j").agg(F.min("mx").alias("x0"), F.min("my").alias("y0"))
+    n, x, y = F.col("n"), F.col("mx") - F.col("x0"), F.col("my") - F.col("y0")
+    totals = parts.join(least, ["i", "j"]).groupBy("i", "j").agg(
+        (F.sum(F.col("sxx") + n * x * x) - F.sum(n * x) * F.sum(n * x) / F.sum(n)).alias("sxx"),
+        (F.sum(F.col("syy") + n * y * y) - F.sum(n * y) * F.sum(n * y) / F.sum(n)).alias("syy"),
+        (F.sum(F.col("sxy") + n * x * y) - F.sum(n * x) * F.sum(n * y) / F.sum(n)).alias("sxy"),
     )
-    corr = F.when(F.col("i") == F.col("j"), F.when(F.col("sxx") > 0, F.lit(1.0))).otherwise(
-        F.when(
-            (F.col("sxx") > 0) & (F.col("syy") > 0),
-            F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
-        )
-    )
-    # Each unordered pair yields both orientations from one row, so the aggregation runs once.
-    forward = F.struct(F.col("i").alias("i"), F.col("j").alias("j"), corr.alias("corr"))
-    backward = F.struct(F.col("j").alias("i"), F.col("i").alias("j"), corr.alias("corr"))
-    mirrored = moments.select(
-        F.explode(
-            F.when(F.col("i") == F.col("j"), F.array(forward)).otherwise(F.array(forward, backward))
-        ).alias("c")
-    ).select("c.*")
-    spark = df.sparkSession
-    all_pairs = spark.createDataFrame(
-        [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
-        "i int, j int, column_a string, column_b string",
-    )
-    return all_pairs.join(mirrored, ["i", "j"], "left").select(
-        "column_a", "column_b", F.col("corr").cast("double").alias("corr")
+    spread = (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(spread, F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.col("sxy") / F.sqrt("sxx") / F.sqrt("syy")))
+    known = totals.select(F.col("i").alias("low"), F.col("j").alias("high"), corr.alias("corr"))
+    all_pairs = df.sparkSession.createDataFrame(
+        [(min(i, j), max(i, j), a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "low int, high int, column_a string, column_b string",
     )
+    return all_pairs.join(known, ["low", "high"], "left").select("column_a", "column_b", "corr")
 
 
 def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,7 +178,6 @@ def order_statistics(
     ranks: dict[int, list[int]],
     bounds: dict[int, tuple[float, float, int]],
     buckets: int = 1024,
-    gather_limit: int = 100_000,
 ) -> dict[tuple[int, int], float]:
     """Exact order statistics of DOUBLE columns by narrowing value brackets, without a sort.
 
@@ -150,15 +186,14 @@ def order_statistics(
     the values of every open bracket in ``buckets`` equal-width buckets (one partial aggregate per
     task, at most brackets x buckets rows); the bucket holding the wanted rank, bounded by the
     smallest and largest value inside it, becomes the next bracket. The smallest and largest values
-    of a bracket always fall in different buckets, so every pass shrinks it; a bracket of equal values
-    is resolved, and one of at most ``gather_limit`` values is finished by one bounded gather.
+    of a bracket always fall in different buckets, so every pass shrinks it, until all its values are equal.
     Returns ``{(i, rank): value}``.
     """
     state = {}
     for i, wanted in ranks.items():
-        lo, hi, n = bounds[i]
+        lo, hi, _ = bounds[i]
         for r in wanted:
-            state[(i, r)] = {"lo": lo, "hi": hi, "below": 0, "count": n}
+            state[(i, r)] = {"lo": lo, "hi": hi, "below": 0}
     found: dict[tuple[int, int], float] = {}
 
     def settle():
@@ -167,14 +202,9 @@ def order_statistics(
                 found[t] = st["lo"]
                 del state[t]
 
-    def open_brackets(large: bool) -> list[tuple[int, float, float]]:
-        return sorted(
-            {(i, st["lo"], st["hi"]) for (i, _), st in state.items() if (st["count"] > gather_limit) == large}
-        )
-
     settle()
-    while any(st["count"] > gather_limit for st in state.values()):
-        brackets = open_brackets(large=True)
+    while state:
+        brackets = sorted({(i, st["lo"], st["hi"]) for (i, _), st in state.items()})
         index = {b: j for j, b in enumerate(brackets)}
         cells = _cells(df, columns, {i for i, _, _ in brackets})
         counted = (
@@ -187,31 +217,15 @@ def order_statistics(
         for row in counted:
             per_bracket.setdefault(row["j"], []).append(row)
         for (i, r), st in state.items():
-            j = index.get((i, st["lo"], st["hi"]))
-            if j is None or st["count"] <= gather_limit:
-                continue
+            j = index[i, st["lo"], st["hi"]]
             need = r - st["below"]
             seen = 0
             for row in sorted(per_bracket[j], key=lambda row: row["b"]):
                 if seen + row["n"] > need:
-                    st.update(lo=row["lo"], hi=row["hi"], below=st["below"] + seen, count=row["n"])
+                    st.update(lo=row["lo"], hi=row["hi"], below=st["below"] + seen)
                     break
                 seen += row["n"]
         settle()
-    if state:
-        brackets = open_brackets(large=False)
-        index = {b: j for j, b in enumerate(brackets)}
-        cells = _cells(df, columns, {i for i, _, _ in brackets})
-        # Each bracket holds at most ``gather_limit`` values here, so each gathered list is bounded.
-        gathered = {
-            row["j"]: row["xs"]
-            for row in _in_brackets(cells, brackets, buckets)
-            .groupBy("j")
-            .agg(F.sort_array(F.collect_list("x")).alias("xs"))
-            .collect()
-        }
-        for (i, r), st in state.items():
-            found[(i, r)] = gathered[index[(i, st["lo"], st["hi"])]][r - st["below"]]
     return found
 
 

@@ -562,10 +562,11 @@ def trip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first rows of each curated table; gap filling changes no key, so it is left out."""
     return profiling.preview_rows(
         decoded_drivers(spark, source_dir),
         curated_trips(spark, source_dir),
-        curated_readings(spark, source_dir),
+        sensor_drop_outliers(spark, source_dir),
     )
 
 
@@ -588,7 +589,8 @@ def materialized_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _sensor_profile(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return profiling.SENSOR_PROFILES[name](materialized_readings(spark, source_dir))
+        readings = materialized_readings if name in profiling.SCANNED_OFTEN else curated_readings
+        return profiling.SENSOR_PROFILES[name](readings(spark, source_dir))
 
     job.__name__ = name
     job.__doc__ = f"The {name.replace('_', ' ')} profile of the curated readings."
@@ -615,9 +617,21 @@ sensor_correlations = _sensor_profile("sensor_correlations")
 sensor_summary = _sensor_profile("sensor_summary")
 sensor_column_maxima = _sensor_profile("sensor_column_maxima")
 trip_mean_accuracy = _sensor_profile("trip_mean_accuracy")
-trip_accuracy_histogram = _sensor_profile("trip_accuracy_histogram")
-trip_duration = _sensor_profile("trip_duration")
-trip_duration_histogram = _sensor_profile("trip_duration_histogram")
+
+
+def trip_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duration of each curated trip; gap filling changes no time offset, so it is left out."""
+    return profiling.trip_duration(sensor_drop_outliers(spark, source_dir))
+
+
+def trip_duration_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of curated trip durations, from stored trip rows."""
+    return profiling.duration_histogram(trip_duration(spark, source_dir).checkpoint())
+
+
+def trip_accuracy_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of mean GPS accuracy per curated trip, from stored trip rows."""
+    return profiling.accuracy_histogram(trip_mean_accuracy(spark, source_dir).checkpoint())
 
 
 def sensor_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame:

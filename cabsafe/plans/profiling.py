@@ -112,6 +112,14 @@ def trip_duration(readings: DataFrame) -> DataFrame:
     return readings.groupBy("bookingid").agg(F.max("sec").cast("double").alias("duration_sec"))
 
 
+def accuracy_histogram(accuracies: DataFrame) -> DataFrame:
+    return histogram(accuracies, "mean_accuracy", TRIP_BINS)
+
+
+def duration_histogram(durations: DataFrame) -> DataFrame:
+    return histogram(durations, "duration_sec", TRIP_BINS)
+
+
 def sensor_column_maxima(readings: DataFrame) -> DataFrame:
     return readings.agg(
         F.max("hours").alias("max_hours"),
@@ -180,7 +188,10 @@ SENSOR_PROFILES = {
     "sensor_summary": lambda r: describe_numeric(r, SENSOR_COLUMNS),
     "sensor_column_maxima": sensor_column_maxima,
     "trip_mean_accuracy": trip_mean_accuracy,
-    "trip_accuracy_histogram": lambda r: histogram(trip_mean_accuracy(r), "mean_accuracy", TRIP_BINS),
+    "trip_accuracy_histogram": lambda r: accuracy_histogram(trip_mean_accuracy(r)),
     "trip_duration": trip_duration,
-    "trip_duration_histogram": lambda r: histogram(trip_duration(r), "duration_sec", TRIP_BINS),
+    "trip_duration_histogram": lambda r: duration_histogram(trip_duration(r)),
 }
+
+#: Profiles that scan the readings several times, so that a stored copy pays.
+SCANNED_OFTEN = {"sensor_summary"}

@@ -162,6 +162,22 @@ def test_correlation_uses_pairwise_complete_rows(spark):
     assert len(got) == 9
 
 
+def test_correlation_of_large_and_broken_values_in_many_tasks(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 1, (3000, 4)) @ rng.normal(0, 1, (4, 4)) + [1e12, 0, -5, 0.1]
+    x[:, 3] = 0.1
+    missing = rng.random(x.shape) < 0.2
+    rows = [[None if m else float(v) for v, m in zip(r, gone)] + [float("nan") if i == 7 else float(i)] for i, (r, gone) in enumerate(zip(x, missing))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(9)
+    got = {(r["column_a"], r["column_b"]): r["corr"] for r in correlation_matrix(df, df.columns).collect()}
+    for i, p in enumerate("abc"):
+        for j, q in enumerate("abc"):
+            both = ~missing[:, i] & ~missing[:, j]
+            assert math.isclose(got[p, q], np.corrcoef(x[both, i], x[both, j])[0, 1], abs_tol=1e-6)
+    assert all(got["d", q] is None for q in "abcd")
+    assert all((got["e", q] is not None and math.isnan(got["e", q])) or rows[7]["abc".index(q)] is None for q in "abc")
+
+
 def test_exact_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
     row = describe_numeric(df, ["x"]).first()
@@ -197,13 +213,13 @@ def test_chunked_read_of_an_empty_table_keeps_the_schema(spark):
 
 
 def test_exact_quartiles_match_numpy_on_skewed_repeated_values(spark):
-    # Heavy repeats, a wide spread and a NULL, with a gather limit small enough to force narrowing.
+    # Heavy repeats, a wide spread and a NULL, with few buckets so that narrowing takes many passes.
     rng = np.random.default_rng(7)
     xs = np.concatenate([np.full(300, 3.0), rng.lognormal(0, 3, 700), [-1e9, 1e-12, 1e9]])
     df = spark.createDataFrame([(float(v),) for v in xs] + [(None,)], "x double")
     bounds = {0: (float(xs.min()), float(xs.max()), len(xs))}
     ranks = {0: [0, 1, 250, 500, 501, 800, len(xs) - 1]}
-    got = order_statistics(df, ["x"], ranks, bounds, buckets=4, gather_limit=5)
+    got = order_statistics(df, ["x"], ranks, bounds, buckets=4)
     ordered = np.sort(xs)
     assert got == {(0, r): float(ordered[r]) for r in ranks[0]}
     row = describe_numeric(df, ["x"]).first()
