@@ -156,7 +156,7 @@ def encode_column(spark, path: str, dropout: float = 0.1, seed: int = 1):
         pieces, names = shared.value, shared.value.decoder()
         for texts in batches:
             ids, same = [], []
-            for text in map(pa.Scalar.as_py, texts):
+            for text in texts.to_pylist():
                 ids.append(b"" if text is None else pieces.encode(text, dropout, seed).tobytes())
                 same.append(text is None or decode(np.frombuffer(ids[-1], np.int32), names) == text)
             counts = [len(i) // 4 for i in ids]
