@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabsafe.llm.steps import shuffles_dropped
+from cabsafe.llm.steps import shuffles_dropped, stored
 
 SHINGLE = 5
 #: Most frequent shingles that the order of rarity knows; it decides speed only.
 KNOWN_FREQUENT = 200_000
+#: Shares of all shingles that are listed one after another, which divides the disk that listing takes.
+SHARES = 2
 #: Pairs of one document that are compared in one group; those of more partners are spread.
 PARTNERS = 256
 #: Bits that summarise a set before whole sets are compared.
@@ -132,10 +136,12 @@ def _summaries(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(summary, "doc_id long, n int, a long, b long, odd array<long>")
 
 
-def _rarest(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """doc_id, size n and the rarest quarter of each document's set."""
-    order = np.argsort(frequent)
-    shared = documents.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
+def _rarest(documents: DataFrame, shared: Broadcast, share: int) -> DataFrame:
+    """doc_id and, of the rarest quarter of each document's set, the shingles of one share.
+
+    ``shared`` holds the frequent shingles in numeric order with their ranks. Each shingle comes with a
+    number ``at`` that holds the set's size in its upper 32 bits and the shingle's place in the lower ones.
+    """
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, ranks = shared.value
@@ -146,10 +152,12 @@ def _rarest(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(known):
                     slot = np.minimum(np.searchsorted(known, own), len(known) - 1)
                     own = own[np.argsort(np.where(known[slot] == own, ranks[slot], 0), kind="stable")]
-                rows.append((doc_id, n, own[: n - (3 * n + 3) // 4 + 1].copy() if n else own))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "rare"])
+                rare = own[: n - (3 * n + 3) // 4 + 1] if n else own
+                places = np.flatnonzero((rare & _PLACE) % SHARES == share)
+                rows.append((doc_id, rare[places], places + (n << 32)))
+            yield pd.DataFrame(rows, columns=["doc_id", "token", "at"])
 
-    return documents.select("doc_id", "text").mapInPandas(choose, "doc_id long, n int, rare array<long>")
+    return documents.select("doc_id", "text").mapInPandas(choose, "doc_id long, token array<long>, at array<long>")
 
 
 def _alike(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -168,7 +176,8 @@ def _sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
     # Bitmap buckets of 4096 bytes are counted from 1, for numbers from 1 on.
     maps = needed.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for at, part in maps.toLocalIterator():
+    # Collected at once, as the step behind an iterator may run after its shuffle files are dropped.
+    for at, part in maps.collect():
         bits[(at - 1) * 4096 : at * 4096] = np.frombuffer(part, np.uint8)
     shared = documents.sparkSession.sparkContext.broadcast(bits)
 
@@ -221,6 +230,33 @@ def _possible(x: Column, y: Column) -> Column:
     return (7 * follow >= 3 * (n + m)) & (4 * F.least(n, m) >= 3 * F.greatest(n, m))
 
 
+def _lists(documents: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Documents of each list with their place ``at`` and the leader that they may be similar to, if any.
+
+    Lists of the same documents become one, with the places of their first shingle: the order of rarity
+    is the same in all sets, so that shingle comes first in each. Should different lists share a number,
+    they are joined as one longer list, which loses no pair.
+    """
+    frequent = _frequent(documents)
+    order = np.argsort(frequent)
+    shared = documents.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
+    merged = lambda rows: rows.groupBy("list", "doc_id").agg(F.min("at").alias("at"), F.max("leader").alias("leader"))
+    # Each list is led by its first document; a list of one document links nothing.
+    whole = Window.partitionBy("token").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lead = F.first(F.struct("doc_id", "at")).over(whole)
+    members = F.bit_xor(F.xxhash64("doc_id")).over(whole)
+    led_by = F.when((F.col("doc_id") != F.col("y.doc_id")) & _possible(F.col("at"), F.col("y.at")), F.col("y.doc_id"))
+    shares = []
+    for share in range(SHARES):
+        distinct = _rarest(documents, shared, share).join(left_out, "doc_id", "left_anti")
+        listed = distinct.select("doc_id", F.inline(F.arrays_zip("token", "at")))
+        shares.append(stored(merged(
+            listed.select("doc_id", "at", lead.alias("y"), members.alias("members"), F.count("*").over(whole).alias("k")).where("k > 1")
+            .select(F.xxhash64("y.doc_id", "members", "k").alias("list"), "doc_id", "at", led_by.alias("leader"))
+        )))
+    return merged(reduce(DataFrame.union, shares))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document (doc_id, text): set size and the smallest doc_id that links lead to.
 
@@ -239,22 +275,7 @@ def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     own = _summaries(documents).checkpoint()
     first = own.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("k")).where("k > 1").drop("k").checkpoint()
     copies = own.drop("odd").join(first, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")).checkpoint()
-    distinct = _rarest(documents, _frequent(documents)).join(copies.where("doc_id != first").select("doc_id"), "doc_id", "left_anti")
-    size = F.shiftleft(F.col("n").cast("long"), 32)
-    listed = distinct.select("doc_id", size.alias("size"), F.posexplode("rare").alias("place", "token")).select("token", "doc_id", (F.col("size") + F.col("place")).alias("at"))
-    # Each list is led by its first document; a list of one document links nothing.
-    whole = Window.partitionBy("token").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lead = F.first(F.struct("doc_id", "at")).over(whole)
-    members = F.bit_xor(F.xxhash64("doc_id")).over(whole)
-    led_by = F.when((F.col("doc_id") != F.col("y.doc_id")) & _possible(F.col("at"), F.col("y.at")), F.col("y.doc_id"))
-    # Lists of the same documents become one, with the places of their first shingle: the order of
-    # rarity is the same in all sets, so that shingle comes first in each. Should different lists
-    # share a number, they are joined as one longer list, which loses no pair.
-    lists = (
-        listed.select("doc_id", "at", lead.alias("y"), members.alias("members"), F.count("*").over(whole).alias("k")).where("k > 1")
-        .select(F.xxhash64("y.doc_id", "members", "k").alias("list"), "doc_id", "at", led_by.alias("leader"))
-        .groupBy("list", "doc_id").agg(F.min("at").alias("at"), F.max("leader").alias("leader")).checkpoint()
-    )
+    lists = _lists(documents, copies.where("doc_id != first").select("doc_id")).checkpoint()
     led = lists.where("leader is not null").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
     links = _verified(_alike(led, own), documents).checkpoint()
     groups = components(links)
