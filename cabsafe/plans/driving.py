@@ -1,4 +1,4 @@
-"""What happened on a trip: calibrated acceleration, anomalous stretches, and distance on the road."""
+"""What happened on a trip: acceleration, anomalous stretches, harsh manoeuvres, an even time grid, and distance."""
 
 from __future__ import annotations
 
@@ -16,6 +16,13 @@ AXES = ("acc_x", "acc_y", "acc_z")
 BLOCK_SECONDS = 60
 #: A longer step between two readings is a gap in the recording.
 MAX_STEP_SECONDS = 60
+#: Two readings further apart say nothing about a manoeuvre between them.
+MAX_MANOEUVRE_SECONDS = 10
+#: Acceleration along or across the road, in m/s², from which a manoeuvre is harsh.
+HARSH = 4.0
+#: Measures are drawn straight between two known values at most this many seconds apart.
+MAX_BRIDGED_SECONDS = 60
+GRID_MEASURES = ("accuracy", *AXES, "gyro_x", "gyro_y", "gyro_z", "speed")
 METRES_PER_KM = 1000
 SECONDS_PER_HOUR = 3600
 
@@ -86,6 +93,83 @@ def gyro_anomaly_episodes(trips: DataFrame, sensor: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- harsh manoeuvres
+
+
+def trip_harsh_manoeuvres(sensor: DataFrame) -> DataFrame:
+    """Per trip with two readings close in time: steps between them, and how many were harsh.
+
+    Speed along the road and heading come from GPS, so the phone's mounting plays no part. Of several
+    readings of one moment the first delivered counts, which leaves at most a million for each trip.
+    Without a heading there is no cornering.
+    """
+    moments = (
+        sensor.where(F.col("bookingid").isNotNull())
+        .where((F.col("sec") >= 0) & (F.col("sec") < MAX_SEC) & (F.col("speed") >= 0) & (F.col("speed") < SPEED_HIGH))
+        .groupBy("bookingid", "sec")
+        .agg(F.min_by("speed", "sensor_id").alias("speed"), F.min_by(F.nanvl("bearing", F.lit(None)), "sensor_id").alias("bearing"))
+    )
+    order = Window.partitionBy("bookingid").orderBy("sec")
+    ahead = {f"next_{c}": F.lead(c).over(order) for c in ("sec", "speed", "bearing")}
+    steps = moments.withColumns(ahead).where(F.col("next_sec") - F.col("sec") <= MAX_MANOEUVRE_SECONDS)
+    seconds = (F.col("next_sec") - F.col("sec")).cast("double")
+    along = (F.col("next_speed") - F.col("speed")) / seconds
+    apart = F.abs(F.col("next_bearing") - F.col("bearing")) % 360
+    across = (F.col("speed") + F.col("next_speed")) / 2 * F.radians(F.least(apart, 360 - apart)) / seconds
+    return steps.groupBy("bookingid").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.count_if(along < -HARSH).alias("hard_brakings"),
+        F.count_if(along > HARSH).alias("hard_accelerations"),
+        F.count_if(across > HARSH).alias("hard_cornerings"),
+    )
+
+
+# ---------------------------------------------------------------- even time grid
+
+
+def resample_trips(sensor: DataFrame) -> DataFrame:
+    """Each trip's measures at every whole second at which at least one has a value.
+
+    Readings of one moment are averaged first, so a trip has at most a million moments to order. Each
+    moment then knows the last value of a measure up to it and the next one after it, and answers for
+    the whole seconds before the next moment. NaN and implausible speeds count as unknown.
+    """
+    known = {c: F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in GRID_MEASURES}
+    known["speed"] = F.when((known["speed"] >= 0) & (known["speed"] < SPEED_HIGH), known["speed"])
+    # A rounded mean may leave the range of its values, so it is held within it.
+    means = [F.greatest(F.min(c), F.least(F.max(c), F.avg(c))).alias(c) for c in GRID_MEASURES]
+    moments = (
+        sensor.where(F.col("bookingid").isNotNull() & (F.col("sec") >= 0) & (F.col("sec") < MAX_SEC))
+        .select("bookingid", "sec", *[v.alias(c) for c, v in known.items()])
+        .groupBy("bookingid", "sec")
+        .agg(*means)
+    )
+    point = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("sec").cast("double").alias("at"), F.col(c).alias("value"))) for c in GRID_MEASURES}
+    trip = Window.partitionBy("bookingid")
+    so_far = trip.orderBy("sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_come = trip.orderBy(F.desc("sec")).rowsBetween(Window.unboundedPreceding, -1)
+    around = moments.select(
+        "bookingid", "sec", F.lead("sec").over(trip.orderBy("sec")).alias("next_sec"),
+        *[F.last(p, ignorenulls=True).over(so_far).alias(f"{c}_before") for c, p in point.items()],
+        *[F.last(p, ignorenulls=True).over(to_come).alias(f"{c}_after") for c, p in point.items()],
+    )
+    # No measure is known across a longer gap, so only the moment itself may fall on a whole second.
+    last = F.when(F.col("next_sec") - F.col("sec") <= MAX_BRIDGED_SECONDS, F.ceil("next_sec") - 1).otherwise(F.floor("sec")).cast("int")
+    first = F.ceil("sec").cast("int")
+    seconds = around.where(first <= last).withColumn("second", F.explode(F.sequence(first, last)))
+    return seconds.select("bookingid", "second", *[_at_second(c).alias(c) for c in GRID_MEASURES]).dropna("all", subset=list(GRID_MEASURES))
+
+
+def _at_second(measure: str) -> Column:
+    """The value measured at ``second``, or on the straight line between its neighbours."""
+    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+    (t0, v0), (t1, v1) = ((p["at"], p["value"]) for p in (before, after))
+    line = v0 + (v1 - v0) * ((F.col("second") - t0) / (t1 - t0))
+    # Times have one decimal; the margin takes up what their difference loses as a double.
+    bridged = t1 - t0 < MAX_BRIDGED_SECONDS + 0.05
+    return F.when(t0 == F.col("second"), v0).when(bridged, F.greatest(F.least(v0, v1), F.least(F.greatest(v0, v1), line)))
+
+
 # ---------------------------------------------------------------- distance and time
 
 

@@ -277,6 +277,16 @@ def gyro_anomaly_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return driving.gyro_anomaly_episodes(loaded_trips(spark, source_dir), tables.read_sensor(spark, source_dir))
 
 
+def trip_harsh_manoeuvres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard braking, acceleration and cornering on each trip, for coaching drivers."""
+    return driving.trip_harsh_manoeuvres(tables.read_sensor(spark, source_dir))
+
+
+def resample_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip's measures on an even grid of whole seconds, for charts and models."""
+    return driving.resample_trips(tables.read_sensor(spark, source_dir))
+
+
 # ---------------------------------------------------------------- drivers and trips
 
 

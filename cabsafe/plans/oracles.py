@@ -752,6 +752,54 @@ FROM curated"""
 
 SORT_READINGS_SQL = "SELECT * FROM sensor ORDER BY bookingid NULLS LAST, sec NULLS LAST, sensor_id"
 
+TRIP_HARSH_MANOEUVRES_SQL = """
+WITH first_readings AS (
+    SELECT * FROM sensor
+    WHERE bookingid IS NOT NULL AND sec >= 0 AND sec < 100000 AND speed >= 0 AND speed < 200
+    QUALIFY row_number() OVER (PARTITION BY bookingid, sec ORDER BY sensor_id) = 1
+), steps AS (
+    SELECT bookingid, speed AS v, lead(speed) OVER trip AS w, (lead(sec) OVER trip - sec)::DOUBLE AS seconds,
+        abs(lead(bearing) OVER trip - bearing) AS apart
+    FROM first_readings WINDOW trip AS (PARTITION BY bookingid ORDER BY sec)
+)
+SELECT bookingid, count(*) AS steps,
+    count(*) FILTER (WHERE (w - v) / seconds < -4) AS hard_brakings,
+    count(*) FILTER (WHERE (w - v) / seconds > 4) AS hard_accelerations,
+    count(*) FILTER (WHERE (v + w) / 2 * radians(CASE WHEN apart > 180 THEN 360 - apart ELSE apart END) / seconds > 4) AS hard_cornerings
+FROM steps WHERE seconds <= 10 GROUP BY bookingid
+"""
+
+RESAMPLE_TRIPS_SQL = """
+WITH measured AS (
+    UNPIVOT (
+        SELECT bookingid, sec, accuracy::DOUBLE AS accuracy, acc_x, acc_y, acc_z, gyro_x, gyro_y, gyro_z, speed
+        FROM sensor WHERE bookingid IS NOT NULL AND sec >= 0 AND sec < 100000
+    ) ON accuracy, acc_x, acc_y, acc_z, gyro_x, gyro_y, gyro_z, speed INTO NAME measure VALUE v
+), known AS (
+    SELECT bookingid, measure, sec, avg(v) AS v FROM measured
+    WHERE NOT isnan(v) AND (measure <> 'speed' OR (v >= 0 AND v < 200)) GROUP BY ALL
+), pairs AS (
+    SELECT *, lead(sec) OVER trip AS next_sec, lead(v) OVER trip AS next_v
+    FROM known WINDOW trip AS (PARTITION BY bookingid, measure ORDER BY sec)
+), between_pairs AS (
+    SELECT *, unnest(range(floor(sec)::INT + 1, ceil(next_sec)::INT))::INT AS second FROM pairs WHERE next_sec - sec <= 60
+), grid AS (
+    SELECT bookingid, measure, sec::INT AS second, v FROM known WHERE sec = floor(sec)
+    UNION ALL
+    SELECT bookingid, measure, second, v + (next_v - v) * (second - sec)::DOUBLE / (next_sec - sec)::DOUBLE FROM between_pairs
+)
+SELECT bookingid, second,
+    max(v) FILTER (WHERE measure = 'accuracy') AS accuracy,
+    max(v) FILTER (WHERE measure = 'acc_x') AS acc_x,
+    max(v) FILTER (WHERE measure = 'acc_y') AS acc_y,
+    max(v) FILTER (WHERE measure = 'acc_z') AS acc_z,
+    max(v) FILTER (WHERE measure = 'gyro_x') AS gyro_x,
+    max(v) FILTER (WHERE measure = 'gyro_y') AS gyro_y,
+    max(v) FILTER (WHERE measure = 'gyro_z') AS gyro_z,
+    max(v) FILTER (WHERE measure = 'speed') AS speed
+FROM grid GROUP BY bookingid, second
+"""
+
 ORACLE_SQL = {
     "load_drivers": LOAD_DRIVERS_SQL,
     "load_safety_status": LOAD_SAFETY_STATUS_SQL,
@@ -820,6 +868,8 @@ ORACLE_SQL = {
     "drop_resent_readings": DROP_RESENT_READINGS_SQL,
     "calibrate_acceleration": CALIBRATE_ACCELERATION_SQL,
     "gyro_anomaly_episodes": GYRO_ANOMALY_EPISODES_SQL,
+    "trip_harsh_manoeuvres": TRIP_HARSH_MANOEUVRES_SQL,
+    "resample_trips": RESAMPLE_TRIPS_SQL,
     "driver_exposure_report": DRIVER_EXPOSURE_REPORT_SQL,
     "standardise_driver_categories": STANDARDISE_DRIVER_CATEGORIES_SQL,
     "apply_trip_reviews": APPLY_TRIP_REVIEWS_SQL,

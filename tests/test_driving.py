@@ -68,6 +68,31 @@ def test_exposure_is_worked_out_by_hand_and_ignores_resent_readings(spark):
     assert driving.driver_exposure_report(drivers, driven, readings(spark, rows * 2)).collect() == once
 
 
+def test_harsh_manoeuvres_are_worked_out_by_hand_and_ignore_resent_readings(spark):
+    def moving(trip, sec, speed, bearing=None):
+        return {"bookingid": trip, "sec": sec, "speed": speed, "bearing": bearing}
+
+    # Trip 1 brakes at 5 m/s², turns by 20° across north in 1 s, then speeds up after a gap. Trip 2 has one reading.
+    rows = [moving(1, 0, 30.0, 90.0), moving(1, 2, 20.0, 90.0), moving(1, 3, 20.0, 350.0), moving(1, 4, 20.0, 10.0), moving(1, 4, 0.0, 200.0)]
+    rows += [moving(1, 14.1, 20.0, 10.0), moving(1, 15.1, 24.5), moving(1, 16.1, 28.5, float("nan")), moving(1, 17, -1.0), moving(2, 5, 9.0), moving(None, 1, 1.0), moving(None, 2, 9.0)]
+    # Steps: 0-2, 2-3 (a turn of 100°), 3-4, 14.1-15.1 and 15.1-16.1, whose 4 m/s² are not above the limit.
+    assert [tuple(r) for r in driving.trip_harsh_manoeuvres(readings(spark, rows)).collect()] == [(1, 5, 1, 1, 2)]
+    assert [tuple(r) for r in driving.trip_harsh_manoeuvres(readings(spark, rows * 2)).collect()] == [(1, 5, 1, 1, 2)]
+
+
+def test_grid_is_worked_out_by_hand(spark):
+    def at(sec, trip=1, **measures):
+        return {"bookingid": trip, "sec": sec, **measures}
+
+    rows = [at(0.5, speed=1.0, acc_x=5.0), at(2.5, speed=5.0), at(2.5, speed=7.0), at(2.5, speed=900.0), at(4, gyro_x=2.0), at(4.5, speed=float("nan"))]
+    # Speed is known next 60 s later, acceleration only 60.1 s later; trip 2 has no value on a whole second.
+    rows += [at(60.6, acc_x=9.0), at(62.5, speed=6.0), at(200, speed=3.0), at(0.5, 2, speed=1.0), at(1, None, speed=1.0), at(None, speed=1.0), at(-1, speed=1.0)]
+    found = {r.second: r for r in driving.resample_trips(readings(spark, rows).repartition(3)).collect()}
+    assert sorted(found) == [*range(1, 63), 200] and {r.bookingid for r in found.values()} == {1}
+    assert [found[t].speed for t in (1, 2, 3, 62, 200)] == [pytest.approx(v) for v in (2.25, 4.75, 6.0, 6.0, 3.0)]
+    assert [t for t, r in found.items() if r.gyro_x is not None] == [4] and {r.acc_x for r in found.values()} == {None}
+
+
 def test_calibration_finds_units_and_gravity(spark):
     def at(trip, *axes):
         return {"bookingid": trip, "acc_x": axes[0], "acc_y": axes[1], "acc_z": axes[2]}
