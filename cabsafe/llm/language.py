@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Further copies of texts are left out by a broadcast up to this number, else by a shuffled join.
 BROADCAST_COPIES = 1_000_000
 DISCOUNT = 0.75
-#: Texts whose mean cost per character exceeds this many times that of the training texts are rejected.
-REJECT_FACTOR = 2.0
+#: Characters after which a text's mean cost is taken as settled; shorter texts may stray further.
+SETTLED = 400
+#: Shares of a language's own texts that its limit may reject, and of foreign texts that it may let through.
+OWN_REJECTED, FOREIGN_KEPT = 0.005, 0.05
 FLOOR = 1e-7
 PIECE = 1 << 20
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
+
+
 def _codes(text: str) -> np.ndarray:
-    """Code points, 21 bits each, behind two marks for the start of the text."""
-    return np.concatenate([[1, 1], np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]).astype(np.int64)
+    """Code points, 21 bits each, behind two marks for the start of the text.
+
+    Each run of other characters than letters is one space, as they say nothing about the language.
+    """
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter = _letters()[codes]
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    return np.concatenate([[1, 1], np.where(letter, codes, 32)[kept]]).astype(np.int64)
 
 
 def _grams(c: np.ndarray) -> np.ndarray:
@@ -31,59 +45,85 @@ def _grams(c: np.ndarray) -> np.ndarray:
     return c[:-2] << 42 | c[1:-1] << 21 | c[2:]
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows (lang, gram, n) of whole texts, summed over about PIECE characters each."""
+    """Rows (lang, half, gram, n) of whole texts, summed over about PIECE characters each."""
     for frame in batches:
-        for lang, texts in frame.groupby("lang")["text"]:
+        for (lang, half), texts in frame.groupby(["lang", "half"])["text"]:
             waiting, size = [], 0
             for at, text in enumerate(texts, 1):
                 waiting.append(_grams(_codes(text)))
                 size += len(waiting[-1])
                 if size >= PIECE or at == len(texts):
                     grams, n = np.unique(np.concatenate(waiting), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
+                    yield pd.DataFrame({"lang": lang, "half": half, "gram": grams, "n": n})
                     waiting, size = [], 0
 
 
 class LanguageModels:
-    """Trigram, bigram and single-character costs of all languages, one column for each."""
+    """Trigram, bigram and single-character costs of all languages, one column for each.
+
+    A character that no language has seen in its context costs what it does in the shorter context, and
+    the weight with which each language falls back from the longer one.
+    """
 
-    def __init__(self, trigrams: dict[str, Counter]):
-        self.langs = sorted(trigrams)
-        models = [_kneser_ney(trigrams[lang]) for lang in self.langs]
+    def __init__(self, langs: list[str], trigrams: dict[str, Counter]):
+        self.langs = langs
+        models = [_kneser_ney(trigrams.get(lang, Counter())) for lang in langs]
         self.tables = []
         for order in range(3):
             keys = np.array(sorted(set().union(*(m[order] for m in models))), np.int64)
             costs = np.array([[m[3](order, k) for m in models] for k in keys.tolist()], np.float64).reshape(len(keys), len(models))
             self.tables.append((keys, -np.log(costs)))
-        self.limits = np.full(len(self.langs), np.inf)
-
-    def costs(self, text: str) -> np.ndarray:
-        """Mean cost of a character of ``text`` in each language."""
+        self.weights = []
+        for order in range(2):
+            keys = np.array(sorted(set().union(*(m[4][order] for m in models))), np.int64)
+            shares = np.array([[m[4][order].get(k, 1.0) for m in models] for k in keys.tolist()], np.float64).reshape(len(keys), len(models))
+            self.weights.append((keys, -np.log(shares)))
+        self.usual = np.zeros(len(langs))
+        self.limits = np.full(len(langs), np.inf)
+
+    def costs(self, text: str) -> tuple[np.ndarray, int]:
+        """Mean cost of a character of ``text`` in each language, and the number of characters that count."""
         total, codes = np.zeros(len(self.langs)), _codes(text)
         for at in range(0, len(codes) - 2, PIECE):
             grams = _grams(codes[at : at + PIECE + 2])
-            for bits, (keys, costs) in zip((63, 42, 21), self.tables, strict=True):
+            for order, bits in enumerate((63, 42, 21)):
                 part = grams & ((1 << bits) - 1)
-                slot = np.minimum(np.searchsorted(keys, part), len(keys) - 1)
-                known = keys[slot] == part
-                total += np.bincount(slot[known], minlength=len(keys)) @ costs
+                cost, known = _looked_up(self.tables[order], part)
+                total += cost
                 grams = grams[~known]
+                if order < 2 and len(grams):
+                    total += _looked_up(self.weights[order], part[~known] >> 21)[0]
             total += len(grams) * -np.log(FLOOR)
-        return total / max(1, len(codes) - 2)
+        size = max(1, len(codes) - 2)
+        return total / size, size
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its share of belief (0 to 1) and whether the text is unlike all languages."""
-        if not text or not self.langs or not LETTER.search(text):
+        if not text or not self.langs or not has_letter(text):
             return "und", 0.0, True
-        costs = self.costs(text)
+        costs, size = self.costs(text)
         best = int(np.argmin(costs))
-        belief = np.exp(-(costs - costs[best]) * min(len(text), 50))
-        return self.langs[best], float(1 / belief.sum()), bool(costs[best] > self.limits[best])
+        belief = np.exp(-(costs - costs[best]) * min(size, 50))
+        return self.langs[best], float(1 / belief.sum()), bool((costs[best] - self.usual[best]) * min(size, SETTLED) ** 0.5 > self.limits[best])
+
+
+def _looked_up(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Summed costs of the ``wanted`` keys that the table knows, and which these are."""
+    keys, costs = table
+    if not len(keys):
+        return np.zeros(costs.shape[1]), np.zeros(len(wanted), bool)
+    slot = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[slot] == wanted
+    return np.bincount(slot[known], minlength=len(keys)) @ costs, known
 
 
 def _kneser_ney(tri: Counter):
-    """Keys seen in each order, and the interpolated probability of any key of an order."""
+    """Keys seen in each order, the interpolated probability of any key of an order, and the back-off weights."""
     low42, low21 = (1 << 42) - 1, (1 << 21) - 1
     bi, uni = Counter(g & low42 for g in tri), Counter()
     uni.update(g & low21 for g in bi)
@@ -107,7 +147,8 @@ def _kneser_ney(tri: Counter):
         h = g >> 21
         return (max(tri[g] - DISCOUNT, 0) + DISCOUNT * tri_kinds[h] * two) / tri_sum[h] if tri_sum[h] else two
 
-    return tri, bi, uni, p
+    weights = [{h: DISCOUNT * kinds[h] / sums[h] for h in sums} for sums, kinds in ((tri_sum, tri_kinds), (bi_sum, bi_kinds))]
+    return tri, bi, uni, p, weights
 
 
 def distinct_texts(labelled: DataFrame) -> DataFrame:
@@ -119,25 +160,56 @@ def distinct_texts(labelled: DataFrame) -> DataFrame:
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModels:
-    """Models from all distinct texts of rows (doc_id, text, lang)."""
-    texts = distinct_texts(labelled).select("lang", "text")
-    counts = texts.mapInPandas(_count_trigrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    trigrams: dict[str, Counter] = {}
+    """Models from all distinct texts of rows (doc_id, text, lang), with calibrated limits.
+
+    For the limits each half of the texts is judged by models of the other half.
+    """
+    texts = distinct_texts(labelled).select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
+    counts = texts.mapInPandas(_count_trigrams, "lang string, half int, gram long, n long").groupBy("lang", "half", "gram").agg(F.sum("n").alias("n"))
+    halves: list[dict[str, Counter]] = [{}, {}]
     for row in counts.toLocalIterator():
-        trigrams.setdefault(row.lang, Counter())[row.gram] = row.n
-    models = LanguageModels(trigrams)
-    shared = labelled.sparkSession.sparkContext.broadcast(models)
+        halves[row.half].setdefault(row.lang, Counter())[row.gram] = row.n
+    langs = sorted(halves[0].keys() | halves[1].keys())
+    models = LanguageModels(langs, {lang: sum((h.get(lang, Counter()) for h in halves), Counter()) for lang in langs})
+    if langs:
+        _calibrate(models, texts, [LanguageModels(langs, half) for half in reversed(halves)])
+    return models
 
-    def own_costs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at = {lang: j for j, lang in enumerate(shared.value.langs)}
-        for frame in batches:
-            frame = frame[[bool(LETTER.search(t)) for t in frame["text"]]]
-            yield pd.DataFrame({"lang": frame["lang"], "cost": [shared.value.costs(t)[at[lang]] for lang, t in zip(frame["lang"], frame["text"], strict=True)]})
 
-    usual = texts.mapInPandas(own_costs, "lang string, cost double").groupBy("lang").agg(F.percentile_approx("cost", 0.99).alias("cost"))
-    for row in usual.collect():
-        models.limits[models.langs.index(row.lang)] = REJECT_FACTOR * row.cost
-    return models
+def _calibrate(models: LanguageModels, texts: DataFrame, judges: list[LanguageModels]) -> None:
+    """Set each language's usual cost, and a limit between its own texts and foreign ones.
+
+    A text counts for the language that suits it best. It is then judged again as if that language had
+    not been learned, as an example of a foreign text. Labels may be wrong, so they play no part here.
+    A language that suits no text best takes the widest limits of the others.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(judges)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            rows = []
+            for text, half in zip(frame["text"], frame["half"], strict=True):
+                if has_letter(text):
+                    costs, size = shared.value[half].costs(text)
+                    for foreign in (False, True)[: len(costs)]:
+                        best = int(costs.argmin())
+                        rows.append((best, foreign, costs[best], size))
+                        costs[best] = np.inf
+            yield pd.DataFrame(rows, columns=["at", "foreign", "cost", "size"])
+
+    judged = texts.select("text", "half").mapInPandas(judge, "at int, foreign boolean, cost double, size long").checkpoint()
+    medians = dict(judged.where("not foreign").groupBy("at").agg(F.percentile_approx("cost", 0.5)).collect())
+    if not medians:
+        return
+    models.usual = np.array([medians.get(at, max(medians.values())) for at in range(len(models.langs))])
+    usual = F.element_at(F.array(*[F.lit(float(u)) for u in models.usual]), F.col("at") + 1)
+    strange = (F.col("cost") - usual) * F.sqrt(F.least("size", F.lit(SETTLED)))
+    found = judged.groupBy("at").agg(
+        F.percentile_approx(F.when(~F.col("foreign"), strange), 1 - OWN_REJECTED, 10_000),
+        F.percentile_approx(F.when(F.col("foreign"), strange), FOREIGN_KEPT, 10_000),
+    )
+    limits = {at: max(own, (own + foreign) / 2 if foreign is not None else 2 * own) for at, own, foreign in found.collect() if own is not None}
+    models.limits = np.array([limits.get(at, max(limits.values())) for at in range(len(models.langs))])
 
 
 def language_column(spark, models: LanguageModels):

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabsafe.llm import decontamination, jobs, language, pieces, quality, set_join, token_counts, toxicity, training_order, url_filter, warc
 
@@ -121,7 +122,16 @@ def test_languages_on_held_out_texts(spark, texts):
     models = language.fit_languages(frame.where("doc_id % 2 = 0"))
     judged = [(lang, *models.predict(text)) for i, text, lang, _ in texts if i % 2 and i < 10_000 and text and len(text) > 50]
     assert np.mean([lang == found for lang, found, *_ in judged]) > 0.97
-    assert models.predict(None)[0] == models.predict("12 ?")[0] == "und"
+    assert models.predict(None)[0] == models.predict("12 ?")[0] == models.predict("½ ² ① Ⅷ")[0] == "und"
+
+
+def test_texts_of_a_language_left_out_are_rejected(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("length(text) > 100 and lang is not null")
+    rows = [(r.lang, r.text) for r in documents.where("doc_id % 2 = 1").collect()]
+    for left_out in sorted({lang for lang, _ in rows}):
+        models = language.fit_languages(documents.where(F.col("lang") != left_out).where("doc_id % 2 = 0"))
+        rejected = {foreign: np.mean([models.predict(t)[2] for lang, t in rows if (lang == left_out) == foreign]) for foreign in (True, False)}
+        assert rejected[True] > 0.9 and rejected[False] < 0.02
 
 
 def test_language_models_learn_from_all_distinct_whole_texts(spark):
