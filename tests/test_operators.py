@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,25 @@ def test_interpolation_never_crosses_groups(spark):
     assert _fill(spark, rows) == {1: None, 2: None, 3: 5.0, 4: 7.0}
 
 
+def test_interpolation_runs_windows_over_the_block_summary_only(spark):
+    df = spark.createDataFrame([(1, 0, 1.0), (1, 1, None)], "g long, t long, v double")
+    out = interpolate_linear(df, "g", [F.col("t").asc()], ["v"])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    # Windows over the rows themselves would be ordered by row position.
+    assert not any(re.search(r"_ip_pos#\d+L (ASC|DESC)", line) for line in windows)
+
+
+def test_interpolation_keeps_nan_and_types_of_other_columns(spark):
+    rows = [(None, 0, float("nan"), "a"), (None, 1, None, None), (2**60 + 1, 0, None, "b"), (2**60 + 1, 1, 4.0, "c")]
+    df = spark.createDataFrame(rows, "g long, t long, v double, name string")
+    out = interpolate_linear(df, "g", [F.col("t").asc()], ["v"])
+    assert out.dtypes == df.dtypes
+    got = {(r["g"], r["t"], str(r["v"]), r["name"]) for r in out.collect()}
+    assert got == {(None, 0, "nan", "a"), (None, 1, "nan", None), (2**60 + 1, 0, "4.0", "b"), (2**60 + 1, 1, "4.0", "c")}
+
+
 def test_bearing_is_a_plain_number(spark):
     got = _fill(spark, [(1, 0.0, 1, 350.0), (1, 1.0, 2, None), (1, 2.0, 3, 10.0)])
     assert got[2] == 180.0
