@@ -44,6 +44,21 @@ def test_merges_equal_a_plain_search(data_dir):
             assert np.frombuffer(model._segment(segment, skips), np.int32).tolist() == plain_ids(model, segment, set(skips))
 
 
+def test_texts_merged_together_equal_a_plain_search():
+    model = pieces.Pieces.load(MODEL)
+    # Made-up texts: runs of spaces, characters without a piece, and segments of every length up to over 64.
+    texts = ["", "   ", "a  bc   ", " ß\U0001f600é 日本語", "international " * 9, " " * 40 + "x"]
+    texts += [("interoperability" * 5)[:n] + " the end" for n in range(1, 71, 3)]
+    for dropout in (0.0, 0.1, 0.4):
+        for text, ids in zip(texts, model.encode_together(texts, dropout, 5), strict=True):
+            skipped = pieces.skipped_candidates(pieces.text_key(text, 5), 3 * len(text) + 3, dropout)
+            want, at = [], 0
+            for segment in pieces.SEGMENT.findall(" " + text):
+                want += plain_ids(model, segment, set((skipped - at).tolist()))
+                at += 3 * len(segment)
+            assert ids.tolist() == want
+
+
 def test_column_is_lossless(spark):
     documents = spark.createDataFrame(odd_documents(), ODD_SCHEMA)
     coded = documents.select("text", pieces.encode_column(spark, MODEL, 0.2, 3)("text").alias("e")).select("text", "e.*")
