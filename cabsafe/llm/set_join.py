@@ -9,6 +9,7 @@ of the list is compared.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -170,8 +171,8 @@ def _alike(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(7 * flipped <= F.col("na") + F.col("nb")).select("a", "b").checkpoint()
 
 
-def _sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
-    """doc_id and whole set of the documents in ``needed``, and of a few others that the filter lets through."""
+def _packed(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    """doc_id and compressed text of the documents in ``needed``, and of a few others that the filter lets through."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     # Bitmap buckets of 4096 bytes are counted from 1, for numbers from 1 on.
     maps = needed.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
@@ -181,26 +182,41 @@ def _sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
         bits[(at - 1) * 4096 : at * 4096] = np.frombuffer(part, np.uint8)
     shared = documents.sparkSession.sparkContext.broadcast(bits)
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch[(shared.value[batch.slot // 8] >> (batch.slot % 8).astype(np.uint8) & 1) == 1]
-            yield pd.DataFrame({"doc_id": batch.doc_id.to_numpy(), "s": pd.Series(list(shingle_sets(batch.text)), dtype=object)})
+            packed = [zlib.compress((t or "").encode("utf-8", "surrogatepass"), 1) for t in batch.text]
+            yield pd.DataFrame({"doc_id": batch.doc_id.to_numpy(), "packed": pd.Series(packed, dtype=object)})
 
-    return documents.select("doc_id", "text", slot.alias("slot")).mapInPandas(build, "doc_id long, s array<long>")
+    return documents.select("doc_id", "text", slot.alias("slot")).mapInPandas(pack, "doc_id long, packed binary")
+
+
+def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Those pairs (a, b) whose compressed texts ``first`` and ``packed`` have similar enough sets."""
+    for batch in batches:
+        linked = []
+        for at in range(0, len(batch), TEXTS):
+            part = batch[at : at + TEXTS]
+            texts = list({*part["first"], *part.packed})
+            sets = dict(zip(texts, shingle_sets(zlib.decompress(t).decode("utf-8", "surrogatepass") for t in texts), strict=True))
+            for x, y in zip(part["first"], part.packed, strict=True):
+                common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                linked.append(100 * common >= 75 * (len(sets[x]) + len(sets[y]) - common))
+        yield batch.loc[np.array(linked, bool), ["a", "b"]]
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Those pairs (a, b) whose sets are similar enough.
 
-    A document with many partners is copied once for every ``PARTNERS`` of them.
+    A document with many partners is copied once for every ``PARTNERS`` of them. Compressed texts go to the
+    pairs and become sets there, as the hashes of a set take several times the space.
     """
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts")).checkpoint()
-    left = _sets(documents, parts.select(F.col("a").alias("doc_id"))).withColumnRenamed("doc_id", "a").join(parts, "a")
-    left = left.select("a", F.col("s").alias("sa"), F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
+    left = _packed(documents, parts.select(F.col("a").alias("doc_id"))).withColumnRenamed("doc_id", "a").join(parts, "a")
+    left = left.select("a", F.col("packed").alias("first"), F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
     spread = pairs.join(parts, "a").select("a", F.col("b").alias("doc_id"), (F.pmod(F.xxhash64("b"), "parts") + 1).cast("int").alias("part"))
-    both = spread.join(_sets(documents, pairs.select(F.col("b").alias("doc_id"))), "doc_id").join(left, ["a", "part"])
-    common = F.size(F.array_intersect("sa", "s"))
-    return both.where(100 * common >= 75 * (F.size("sa") + F.size("s") - common)).select("a", F.col("doc_id").alias("b"))
+    both = spread.join(_packed(documents, pairs.select(F.col("b").alias("doc_id"))), "doc_id").join(left, ["a", "part"])
+    return both.select("a", F.col("doc_id").alias("b"), "first", "packed").mapInPandas(_linked, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:

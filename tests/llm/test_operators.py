@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,19 @@ def test_clauses_weigh_their_context():
     assert weigh("kill you") > 0 == weigh("kill time")
 
 
+def test_pairs_of_compressed_texts_link_from_three_quarters_on():
+    text = lambda low, high: " ".join(f"w{i}" for i in range(low, high))
+    # 5-word shingles: 7 on each side of which 6 are shared is 6 of 8; 6 of which 5 are shared is 5 of 7.
+    pairs = [(1, 2, text(0, 11), text(1, 12)), (1, 3, text(0, 10), text(1, 11)), (4, 5, "É \U0001f600", "É  \U0001f600"), (4, 6, "a b", "a c")]
+    batch = pd.DataFrame(pairs * 40, columns=["a", "b", "first", "packed"])
+    for column in ("first", "packed"):
+        batch[column] = [zlib.compress(t.encode()) for t in batch[column]]
+    (found,) = set_join._linked(iter([batch]))
+    assert found.to_numpy().tolist() == [[1, 2], [4, 5]] * 40
+    (none,) = set_join._linked(iter([batch[:0]]))
+    assert none.empty
+
+
 def test_pieces_equal_the_reference_encoder_and_decode(texts):
     import sentencepiece
 
