@@ -8,10 +8,13 @@ chunk occurs; the words that two chunks share are counted in the later one only.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,34 +27,28 @@ TOP = 2000
 #: ASCII letters lowered, tabs as blanks, and each character that ends a piece as the stand-alone token ``END``.
 END = b"."
 _NORMAL = bytes.maketrans(bytes(range(65, 91)) + b"\t,;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + b" " + END * 9)
+BLANK = 32
 #: One window of words in so many ends a chunk.
 CHUNK_WORDS = 48
+#: Texts cut at once.
+CUT_TEXTS = 256
 #: Bits of the filter of frequent phrases, a fixed 8 MB at every size of the corpus.
 FILTER_BITS = 1 << 26
-#: Distinct words a task numbers before it gives its counts away and starts anew.
-NUMBERED_WORDS = 1 << 19
-#: Words counted at once.
-PORTION_WORDS = 1 << 22
+#: Marks of pairs, so many that few pairs share one.
+PAIR_MARKS = 1 << 40
+#: Bytes of chunks counted at once.
+PORTION_BYTES = 24 << 20
 _HASH_STEP = 0x5851F42D
+_BYTE_HASHES = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 
 
-def tokens_of(text: str) -> list[bytes]:
-    """Words and piece ends of a text."""
-    return [t for t in text.encode().translate(_NORMAL).replace(END, b" . ").split(b" ") if t]
+def normal_text(text: str) -> bytes:
+    """Words and piece ends of a text, each with one blank behind it."""
+    return b" ".join([*text.encode().translate(_NORMAL).replace(END, b" . ").split(), b""])
 
 
-class Hashes(dict):
-    """CRC-32 of each word, kept for a bounded number of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= NUMBERED_WORDS:
-            self.clear()
-        self[word] = value = zlib.crc32(word)
-        return value
-
-
-def chunk_starts(hashes: np.ndarray) -> np.ndarray:
-    """Places where a chunk starts: the first word, and every window of words whose hash is a trigger.
+def chunk_starts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Places where a chunk starts: the ``first`` words of texts, and every window of words whose hash is a trigger.
 
     A window is one word shorter than the longest phrase, and belongs to the chunk before it as well.
     """
@@ -59,24 +56,30 @@ def chunk_starts(hashes: np.ndarray) -> np.ndarray:
     mixed = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
     for i in range(width):
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(mixed)]
-    found = np.flatnonzero((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32) < np.uint64(2**32 // CHUNK_WORDS))
-    return np.concatenate([[0], found[found > 0]])
+    starts = np.zeros(len(hashes), bool)
+    starts[: len(mixed)] = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32) < np.uint64(2**32 // CHUNK_WORDS)
+    for i in range(1, width):  # windows that reach into the next text
+        starts[np.maximum(first - i, 0)] = False
+    starts[first] = True
+    return np.flatnonzero(starts)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = Hashes()
-    for batch in batches:
-        langs, chunks, owned = [], [], []
-        for lang, text in zip(batch["lang"], batch["text"]):
-            tokens = tokens_of(text.as_py() or "")
-            if not tokens:
-                continue
-            starts = chunk_starts(np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))).tolist()
-            for start, end in zip(starts, [*starts[1:], len(tokens)]):
-                chunks.append(b" ".join(tokens[start : end + MAX_WORDS - 1]))
-                owned.append(end - start)
-            langs += [lang.as_py()] * len(starts)
-        yield pa.record_batch([pa.array(langs, pa.string()), pa.array(chunks, pa.binary()), pa.array(owned, pa.int32())], ["lang", "chunk", "owned"])
+    for batch in (whole.slice(at, CUT_TEXTS) for whole in batches for at in range(0, whole.num_rows, CUT_TEXTS)):
+        texts = [normal_text(text or "") for text in batch["text"].to_pylist()]
+        data = b"".join(texts)
+        if not data:
+            continue
+        letters = np.frombuffer(data, np.uint8)
+        begins = np.concatenate([[0], np.flatnonzero(letters == BLANK) + 1])  # of each word, and the end of the last
+        text_ends = np.searchsorted(begins, np.cumsum([len(text) for text in texts]))
+        filled = np.flatnonzero(np.diff(text_ends, prepend=0))
+        starts = chunk_starts(np.add.reduceat(_BYTE_HASHES[letters], begins[:-1]), np.concatenate([[0], text_ends[filled[:-1]]]))
+        text_of = np.searchsorted(text_ends, starts, "right")
+        ends = np.minimum(np.append(starts[1:], len(begins) - 1) + MAX_WORDS - 1, text_ends[text_of])
+        chunks = [data[start:end] for start, end in zip(begins[starts].tolist(), (begins[ends] - 1).tolist())]
+        owned = np.diff(starts, append=len(begins) - 1).astype(np.int32)
+        yield pa.record_batch([batch["lang"].take(pa.array(text_of)), pa.array(chunks, pa.binary()), pa.array(owned)], ["lang", "chunk", "owned"])
 
 
 def chunk_dictionary(documents: DataFrame) -> DataFrame:
@@ -86,110 +89,132 @@ def chunk_dictionary(documents: DataFrame) -> DataFrame:
     return chunks.groupBy("lang", "chunk", "owned").agg(F.count(F.lit(1)).alias("times"))
 
 
-class Numbers(dict):
-    """Words by number, in the order in which they are met."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-class Numbered:
-    """Chunks of one language as word numbers, 0 for the end of a piece or chunk."""
-
-    def __init__(self):
-        self.codes, self.owned, self.times = [], [], []
+class Portion(NamedTuple):
+    """Chunks of one language, one after the other; word number 0 ends a piece or chunk."""
+
+    lang: str
+    words: pa.Array
+    #: By place: the word's number, whether it belongs to its chunk alone, and how often the chunk occurs.
+    codes: np.ndarray
+    owned: np.ndarray
+    times: np.ndarray
+
+    def marks(self, n: int) -> np.ndarray:
+        """A hash of the ``n`` words from each place on."""
+        step = 1 << 16
+        parts = (self.words.slice(at, step).to_pylist() for at in range(0, len(self.words), step))
+        hashes = np.fromiter((zlib.crc32(word) for part in parts for word in part), np.int64, len(self.words))[self.codes]
+        marks = np.full(len(hashes), zlib.crc32(self.lang.encode()))
+        for i in range(n):
+            marks = marks * _HASH_STEP + np.roll(hashes, -i)
+        return marks
+
+    def frequent(self, n: int, table: np.ndarray | None) -> np.ndarray:
+        """Whether the ``n`` words from each place on are a phrase, and one in the filter of frequent ones."""
+        good = self.codes > 0
+        for i in range(1, n):
+            good[:-i] &= self.codes[i:] > 0
+        if table is not None:
+            slots = self.marks(n) % FILTER_BITS
+            good &= table[slots >> 3] >> (slots & 7) & 1 > 0
+        return good
 
-    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pad = np.zeros(MAX_WORDS, np.int64)
-        return np.concatenate([*self.codes, pad]), np.concatenate([*self.owned, pad > 0]), np.concatenate([*self.times, pad])
+    def phrases(self, at: np.ndarray, n: int) -> pa.Array:
+        """The ``n`` words from each of the places on."""
+        return pc.binary_join_element_wise(*(self.words.take(pa.array(self.codes[at + i])) for i in range(n)), b" ")
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, str, Numbered]]:
-    """Chunks gathered into portions of bounded size: the words by number, their hashes, a language and its chunks."""
-    numbers, held, size = Numbers({END: 0}), {}, 0
+def _portion(lang: str, parts: list[pa.RecordBatch]) -> Portion:
+    rows = pa.Table.from_batches(parts)
+    chunks = rows["chunk"].to_pylist()
+    data = b" ".join([END, b" . ".join(chunks), *[END] * MAX_WORDS, b""])
+    offsets = np.concatenate([[0], np.flatnonzero(np.frombuffer(data, np.uint8) == BLANK) + 1])
+    tokens = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+    lengths = np.array([1, *(chunk.count(b" ") + 2 for chunk in chunks), MAX_WORDS - 1])
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    owned, times = (np.repeat(np.pad(rows[c].to_numpy(), 1), lengths) for c in ("owned", "times"))
+    return Portion(lang, pc.binary_slice(tokens.dictionary.cast(pa.binary()), 0, -1), tokens.indices.to_numpy().astype(np.int64), place < owned, times)
 
-    def portions():
-        words = list(numbers)
-        hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
-        for lang, chunks in held.items():
-            yield words, hashes, lang, chunks
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
+    """Chunks gathered by language, in portions of bounded size."""
+    held, size = defaultdict(list), 0
     for batch in batches:
-        rows = [batch[c].to_pylist() for c in ("lang", "chunk", "owned", "times")]
-        for lang in sorted(set(rows[0])):
-            chunks, owned, times = zip(*[r[1:] for r in zip(*rows) if r[0] == lang])
-            tokens = b" . ".join(chunks).split(b" ")
-            lengths = np.array([c.count(b" ") + 2 for c in chunks])
-            lengths[-1] -= 1
-            starts = np.cumsum(lengths) - lengths
-            place = np.arange(len(tokens)) - np.repeat(starts, lengths)
-            to = held.setdefault(lang, Numbered())
-            to.codes.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
-            to.owned.append(place < np.repeat(owned, lengths))
-            to.times.append(np.repeat(np.array(times, np.int64), lengths))
-            size += len(tokens)
-        if size >= PORTION_WORDS or len(numbers) >= NUMBERED_WORDS:
-            yield from portions()
-            numbers, held, size = Numbers({END: 0}), {}, 0
-    yield from portions()
-
-
-def _frequent_places(codes: np.ndarray, hashes: np.ndarray, lang: str, known: int, table: np.ndarray | None) -> np.ndarray:
-    """Whether the ``known`` words from each place on are in the filter of frequent phrases."""
-    good = codes > 0
-    if table is None:
-        return good
-    slot = np.full(len(codes), zlib.crc32(lang.encode()) % FILTER_BITS)
-    for i in range(known):
-        good[: len(good) - i] &= codes[i:] > 0
-        slot = (slot * _HASH_STEP + hashes[np.roll(codes, -i)]) % FILTER_BITS
-    return good & (table[slot >> 3] >> (slot & 7) & 1 > 0)
-
-
-def count_phrases(dictionary: DataFrame, shortest: int, longest: int, frequent: DataFrame | None = None) -> DataFrame:
+        for lang in batch["lang"].unique().to_pylist():
+            held[lang].append(batch.filter(pc.equal(batch["lang"], lang)))
+        size += batch.nbytes
+        if size >= PORTION_BYTES:
+            while held:
+                yield _portion(*held.popitem())
+            size = 0
+    while held:
+        yield _portion(*held.popitem())
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal keys by the same number, and a place where each number stands."""
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+    place = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+    place[numbers] = np.arange(len(numbers))
+    return numbers, place
+
+
+def count_phrases(dictionary: DataFrame, shortest: int, longest: int, known: int = 1, frequent: np.ndarray | None = None) -> DataFrame:
     """Occurrences of the phrases of ``shortest`` to ``longest`` words: lang, phrase, times.
 
-    ``frequent`` holds the frequent phrases of one word less than ``shortest``; a phrase with a rarer
-    one inside is left out, as it is at least as rare. Among single words, the empty phrase counts all.
+    ``frequent`` is a filter of the frequent phrases of ``known`` words, at most ``shortest``; a phrase with a
+    rarer one inside is left out, as it is at least as rare. Among single words, the empty phrase counts all.
     """
-    table = None if frequent is None else dictionary.sparkSession.sparkContext.broadcast(frequent_filter(frequent))
-    known = max(1, shortest - 1)
+    table = dictionary.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, hashes, lang, chunks in _numbered(batches):
-            codes, owned, times = chunks.arrays()
-            good = _frequent_places(codes, hashes, lang, known, None if table is None else table.value)
-            at = np.flatnonzero(owned & good)
-            ids, phrases, counts = np.zeros(len(at), np.int64), [], []
-            if shortest == 1:
-                phrases.append(b"")
-                counts.append([times[at].sum()])
+        for portion in _portions(batches):
+            good = portion.frequent(known, table.value)
+            at = np.flatnonzero(portion.owned & good)
+            ids = np.zeros(len(at), np.int64)
+            counted = [(pa.array([b""]), np.array([portion.times[at].sum()]))] if shortest == 1 else []
             for n in range(1, longest + 1):
                 kept = good[at + max(0, n - known)]
                 at, ids = at[kept], ids[kept]
-                _, first, ids = np.unique(ids << 32 | codes[at + n - 1], return_index=True, return_inverse=True)
-                if n >= shortest and len(first):
-                    phrases += [b" ".join([words[c] for c in row]) for row in codes[at[first, None] + np.arange(n)].tolist()]
-                    counts.append(np.bincount(ids, times[at]).astype(np.int64))
-            if phrases:
-                columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()), pa.array(np.concatenate(counts))]
-                yield pa.record_batch(columns, ["lang", "phrase", "times"])
+                ids, place = _numbered(ids << 32 | portion.codes[at + n - 1])
+                if n >= shortest:
+                    counted.append((portion.phrases(at[place], n), np.bincount(ids, portion.times[at]).astype(np.int64)))
+            for phrases, times in counted:
+                yield pa.record_batch([pa.repeat(portion.lang, len(times)), phrases, pa.array(times)], ["lang", "phrase", "times"])
 
     counted = dictionary.mapInArrow(count, "lang string, phrase binary, times long")
     return counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("times").alias("times"))
 
 
+def frequent_pairs(dictionary: DataFrame, words: np.ndarray, min_count: int) -> np.ndarray:
+    """A filter of the pairs of words that occur ``min_count`` times, from a filter of such words.
+
+    Pairs are counted by a hash, as most are rare and need not be spelled out. Pairs that share one
+    only let a rare pair pass, so whoever uses the filter counts what it lets through.
+    """
+    table = dictionary.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            good = portion.frequent(1, table.value)
+            at = np.flatnonzero(portion.owned & good & np.roll(good, -1))
+            marks = portion.marks(2)[at] % PAIR_MARKS
+            ids, place = _numbered(marks)
+            yield pa.record_batch([pa.array(marks[place]), pa.array(np.bincount(ids, portion.times[at]).astype(np.int64))], ["mark", "times"])
+
+    counted = dictionary.mapInArrow(count, "mark long, times long").groupBy("mark").agg(F.sum("times").alias("times"))
+    return _bit_table(counted.where(F.col("times") >= min_count).select(F.col("mark") % FILTER_BITS))
+
+
 def _slot(lang: Column, phrase: Column) -> Column:
-    """The bit of a phrase in the filter; ``_frequent_places`` computes the same from word hashes."""
+    """The bit of a phrase in the filter; ``Portion.marks`` computes the same from word hashes."""
     start = F.crc32(lang.cast("binary")) % FILTER_BITS
     return F.aggregate(F.split(phrase, " "), start, lambda h, w: (h * _HASH_STEP + F.crc32(w.cast("binary"))) % FILTER_BITS)
 
 
-def frequent_filter(counted: DataFrame) -> np.ndarray:
-    """A bit table that holds every given phrase, and few others; its size is fixed."""
-    slot = _slot(F.col("lang"), F.col("phrase")) + 1  # Spark's bitmaps count from 1
-    parts = counted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+def _bit_table(slots: DataFrame) -> np.ndarray:
+    slot = F.col(slots.columns[0]) + 1  # Spark's bitmaps count from 1
+    parts = slots.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )
     table = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -198,6 +223,11 @@ def frequent_filter(counted: DataFrame) -> np.ndarray:
     return table
 
 
+def frequent_filter(counted: DataFrame) -> np.ndarray:
+    """A bit table that holds every given phrase, and few others; its size is fixed."""
+    return _bit_table(counted.select(_slot(F.col("lang"), F.col("phrase")).alias("slot")))
+
+
 def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Every phrase of one to five words that occurs ``min_count`` times in its language: lang, phrase, times.
 
@@ -205,13 +235,12 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFr
     """
     dictionary = stored(chunk_dictionary(documents))
 
-    def frequent(shortest: int, longest: int, shorter: DataFrame | None = None) -> DataFrame:
-        counted = count_phrases(dictionary, shortest, longest, shorter)
+    def frequent(counted: DataFrame) -> DataFrame:
         return stored(counted.where((F.col("times") >= min_count) | (F.col("phrase") == "")))
 
-    words = frequent(1, 1)
-    pairs = frequent(2, 2, words)
-    return words.unionByName(pairs).unionByName(frequent(3, MAX_WORDS, pairs))
+    words = frequent(count_phrases(dictionary, 1, 1))
+    pairs = frequent_pairs(dictionary, frequent_filter(words), min_count)
+    return words.unionByName(frequent(count_phrases(dictionary, 2, MAX_WORDS, 2, pairs)))
 
 
 def _parts(low: Column, high: Column) -> Column:

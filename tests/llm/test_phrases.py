@@ -56,6 +56,28 @@ def test_chunks_cover_each_word_once_and_repeat_with_the_text(spark):
     assert sum(r.times == 2 for r in rows) >= len(rows) - 3 > 50
 
 
+def test_chunks_do_not_depend_on_neighbouring_texts(spark):
+    words = [f"w{i}" for i in np.random.default_rng(2).integers(0, 10**6, 3000)]
+    texts = [" ".join(words[:1500]), None, "", "one", " ".join(words[1500:]), "two words", " . "]
+
+    def chunks(*texts):
+        rows = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").coalesce(1)
+        return sorted((r.chunk, r.owned) for r in phrases.chunk_dictionary(rows).collect())
+
+    assert chunks(*texts) == sorted(chunk for text in texts for chunk in chunks(text))
+
+
+def test_rare_pairs_of_frequent_words_are_not_spelled_out(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [(f"{a} {b}.", "en") for a in words for b in words] + [("w1 w2 w3", "en")] * 9 + [("w1 w2", "de")] * 9
+    dictionary = phrases.chunk_dictionary(spark.createDataFrame(texts, "text string, lang string").repartition(3)).cache()
+    frequent = phrases.frequent_filter(phrases.count_phrases(dictionary, 1, 1).where("times >= 9 AND phrase != ''"))
+    pairs = phrases.frequent_pairs(dictionary, frequent, 10)
+    assert np.unpackbits(pairs).sum() == 2
+    counted = phrases.count_phrases(dictionary, 2, 5, 2, pairs).collect()
+    assert sorted(map(tuple, counted)) == [("en", "w1 w2", 10), ("en", "w1 w2 w3", 9), ("en", "w2 w3", 10)]
+
+
 def test_scores_past_64_bits(spark):
     rows = [("en", "a b", 4 * 10**12), ("en", "a", 5 * 10**12), ("en", "b", 6 * 10**12), ("en", "", 10**14)]
     counted = spark.createDataFrame(rows, "lang string, phrase string, times long")
