op7_near_duplicates: describe each text's shingle set in one pass

Symptom: Finding near-duplicates took 818 CPU seconds per GB of text, most of them in Python.
Evidence: Every text was cut into shingles four times: to count them, to summarise its set, and to list its rarest shingles in two shares. np.unique, which hashes integers before it sorts them, took nearly half of each cut. Dropping exact copies shuffled all listed shingles once more.
Fix: One pass gives a set's summary and its rarest shingles. They are kept on disk until both shares are listed, then released. Sets are sorted directly. The list of exact copies is stored as files, so Spark knows its size and broadcasts it only while it is below its limit.
Effect: at 0.6 GB of input CPU 779 -> 715 s, shuffle 2.94 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 8763 -> 5961 s, shuffle 52.33 -> 47.26 GB, spill 0.00 -> 0.00 GB, read 48.91 -> 43.52 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 531 -> 407 s, shuffle 0.81 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +92,12 @@ def _combined(h: np.ndarray, size: int) -> np.ndarray:
     return total.view(np.int64)
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting takes a third of the time of ``np.unique``, which hashes them first."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])]
+
+
 def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """For each text the sorted 64-bit hashes of its distinct shingles.
 
@@ -105,7 +111,7 @@ def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         runs = _combined(h, SHINGLE) if len(h) >= SHINGLE else h
         for low, high in zip(bounds, bounds[1:], strict=False):
             if high - low >= SHINGLE:
-                yield np.unique(runs[low : high - SHINGLE + 1])
+                yield _distinct(runs[low : high - SHINGLE + 1])
             else:
                 yield _combined(h[low:high], high - low) if high > low else np.zeros(0, np.int64)
 
@@ -123,42 +129,38 @@ def _frequent(documents: DataFrame) -> np.ndarray:
     return top.h.to_numpy(np.int64)[::-1]
 
 
-def _summaries(documents: DataFrame) -> DataFrame:
-    """doc_id, size n, fingerprint (a, b) and parity bits of each document's set."""
-
-    def summary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, own in zip(batch.doc_id, shingle_sets(batch.text), strict=True):
-                odd = np.bincount(own & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
-                rows.append((doc_id, len(own), int(own.sum()), int((own * own ^ own >> 7).sum()), np.packbits(odd.astype(bool)).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "odd"])
-
-    return documents.select("doc_id", "text").mapInPandas(summary, "doc_id long, n int, a long, b long, odd array<long>")
-
+def _rarest(own: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The rarest quarter of a set, from rarest to most frequent.
 
-def _rarest(documents: DataFrame, shared: Broadcast, share: int) -> DataFrame:
-    """doc_id and, of the rarest quarter of each document's set, the shingles of one share.
-
-    ``shared`` holds the frequent shingles in numeric order with their ranks. Each shingle comes with a
-    number ``at`` that holds the set's size in its upper 32 bits and the shingle's place in the lower ones.
+    ``known`` holds the frequent shingles in numeric order, with their ranks; all others are rarer.
     """
+    size = len(own) - (3 * len(own) + 3) // 4 + 1 if len(own) else 0
+    if not len(known):
+        return own[:size]
+    slot = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    frequent = known[slot] == own
+    rare = own[~frequent]
+    if len(rare) < size:
+        rare = np.concatenate([rare, own[frequent][np.argsort(ranks[slot[frequent]])]])
+    return rare[:size]
+
+
+def _sets(documents: DataFrame) -> DataFrame:
+    """doc_id, size n, fingerprint (a, b), parity bits and rarest shingles of each document's set."""
+    frequent = _frequent(documents)
+    order = np.argsort(frequent)
+    shared = documents.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, ranks = shared.value
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, own in zip(batch.doc_id, shingle_sets(batch.text), strict=True):
-                n = len(own)
-                if len(known):
-                    slot = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    own = own[np.argsort(np.where(known[slot] == own, ranks[slot], 0), kind="stable")]
-                rare = own[: n - (3 * n + 3) // 4 + 1] if n else own
-                places = np.flatnonzero((rare & _PLACE) % SHARES == share)
-                rows.append((doc_id, rare[places], places + (n << 32)))
-            yield pd.DataFrame(rows, columns=["doc_id", "token", "at"])
+                odd = np.bincount(own & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+                bits = np.packbits(odd.astype(bool)).view(np.int64)
+                rows.append((doc_id, len(own), int(own.sum()), int((own * own ^ own >> 7).sum()), bits, _rarest(own, *shared.value)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "odd", "rare"])
 
-    return documents.select("doc_id", "text").mapInPandas(choose, "doc_id long, token array<long>, at array<long>")
+    return documents.select("doc_id", "text").mapInPandas(describe, "doc_id long, n int, a long, b long, odd array<long>, rare array<long>")
 
 
 def _alike(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -246,26 +248,26 @@ def _possible(x: Column, y: Column) -> Column:
     return (7 * follow >= 3 * (n + m)) & (4 * F.least(n, m) >= 3 * F.greatest(n, m))
 
 
-def _lists(documents: DataFrame, left_out: DataFrame) -> DataFrame:
+def _lists(sets: DataFrame, left_out: DataFrame) -> DataFrame:
     """Documents of each list with their place ``at`` and the leader that they may be similar to, if any.
 
     Lists of the same documents become one, with the places of their first shingle: the order of rarity
     is the same in all sets, so that shingle comes first in each. Should different lists share a number,
     they are joined as one longer list, which loses no pair.
     """
-    frequent = _frequent(documents)
-    order = np.argsort(frequent)
-    shared = documents.sparkSession.sparkContext.broadcast((frequent[order], order + 1))
     merged = lambda rows: rows.groupBy("list", "doc_id").agg(F.min("at").alias("at"), F.max("leader").alias("leader"))
     # Each list is led by its first document; a list of one document links nothing.
     whole = Window.partitionBy("token").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lead = F.first(F.struct("doc_id", "at")).over(whole)
     members = F.bit_xor(F.xxhash64("doc_id")).over(whole)
     led_by = F.when((F.col("doc_id") != F.col("y.doc_id")) & _possible(F.col("at"), F.col("y.at")), F.col("y.doc_id"))
+    # Each shingle's number holds the set's size in its upper 32 bits and the shingle's place in the lower ones.
+    at = F.shiftleft(F.col("n").cast("long"), 32) + F.col("place")
+    rare = sets.join(left_out, "doc_id", "left_anti").select("doc_id", "n", F.posexplode("rare").alias("place", "token"))
+    distinct = rare.select("doc_id", "token", at.alias("at"))
     shares = []
     for share in range(SHARES):
-        distinct = _rarest(documents, shared, share).join(left_out, "doc_id", "left_anti")
-        listed = distinct.select("doc_id", F.inline(F.arrays_zip("token", "at")))
+        listed = distinct.where(F.pmod("token", F.lit(SHARES)) == share)
         shares.append(stored(merged(
             listed.select("doc_id", "at", lead.alias("y"), members.alias("members"), F.count("*").over(whole).alias("k")).where("k > 1")
             .select(F.xxhash64("y.doc_id", "members", "k").alias("list"), "doc_id", "at", led_by.alias("leader"))
@@ -288,10 +290,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def _classes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document with each document's set, and the component of each of these that has links."""
-    own = _summaries(documents).checkpoint()
+    sets = _sets(documents).persist(StorageLevel.DISK_ONLY)
+    own = sets.drop("rare").checkpoint()
     first = own.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("k")).where("k > 1").drop("k").checkpoint()
     copies = own.drop("odd").join(first, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")).checkpoint()
-    lists = _lists(documents, copies.where("doc_id != first").select("doc_id")).checkpoint()
+    # Stored as files, whose size tells Spark whether this list is short enough to broadcast.
+    lists = _lists(sets, stored(copies.where("doc_id != first").select("doc_id"))).checkpoint()
+    sets.unpersist()
     led = lists.where("leader is not null").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
     links = _verified(_alike(led, own), documents).checkpoint()
     groups = components(links)

@@ -55,6 +55,35 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert found == {i: (len(sets[i]), find(i)) for i in ids}
 
 
+def test_near_duplicates_cut_each_text_into_shingles_twice(spark, monkeypatch):
+    """Once to count shingles, and once for all that the join needs of a set, while nothing is alike."""
+    read, cut = spark.sparkContext.accumulator(0), set_join.shingle_sets
+
+    def counted(texts):
+        texts = list(texts)
+        read.add(len(texts))
+        return cut(texts)
+
+    monkeypatch.setattr(set_join, "shingle_sets", counted)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(40)), None, None) for i in range(30)]
+    assert set_join.near_duplicates(spark.createDataFrame(rows, DOCS)).where("doc_id = component_id").count() == 30
+    assert read.value == 60
+
+
+def test_near_duplicates_keep_repeated_ids_and_texts_without_words(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [(1, text, None, None), (1, text, None, None), (2, f"{text} end", None, None), (3, None, None, None), (4, " ", None, None), (4, " ", None, None)]
+    found = set_join.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(tuple, found)) == [(1, 36, 1), (1, 36, 1), (2, 37, 1), (3, 0, 3), (4, 0, 4), (4, 0, 4)]
+
+
+def test_rarest_shingles_come_first():
+    own, known = np.arange(10, 18), np.array([11, 12, 13, 14, 15, 16, 17])
+    assert set_join._rarest(own, known, np.array([7, 6, 5, 4, 3, 2, 1])).tolist() == [10, 17, 16]
+    assert set_join._rarest(own, known[:0], known[:0]).tolist() == [10, 11, 12]
+    assert set_join._rarest(own[:0], known, known).tolist() == []
+
+
 def test_contamination_equals_brute_force(spark, texts):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     long = next(t for _, t, *_ in texts if t and len(word.findall(t)) > 60)
