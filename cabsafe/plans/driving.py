resample_trips: shuffle a trip's moments as plain, well compressing columns

Symptom: Putting trips on an even time grid shuffled 296 MB for 90 MB of readings.
Evidence: Both shuffles wrote 148 MB. The second carried a time and a value for every measure, as Spark computed the input of the windows before it. The first carried minimum, maximum, sum and count of each measure in turn, a layout that compresses badly although the first three are equal for most moments.
Fix: Moments are dealt out to their trips first, and what the windows need is derived afterwards. The averages are computed from one column per function and measure, ordered by function. Readings of one moment are still combined before the shuffle.
Effect: at 1 GB of input CPU 650 -> 476 s, shuffle 2.96 -> 1.91 GB, spill 0.01 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 3368 -> 2076 s, shuffle 17.41 -> 11.39 GB, spill 0.19 -> 0.00 GB, read 4.77 -> 4.77 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1091 -> 638 MB; with hot keys, at 1 GB of input CPU 658 -> 461 s, shuffle 2.56 -> 1.66 GB, spill 0.01 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -136,19 +136,23 @@ def resample_trips(sensor: DataFrame) -> DataFrame:
     """
     known = {c: F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in GRID_MEASURES}
     known["speed"] = F.when((known["speed"] >= 0) & (known["speed"] < SPEED_HIGH), known["speed"])
-    # A rounded mean may leave the range of its values, so it is held within it.
-    means = [F.greatest(F.min(c), F.least(F.max(c), F.avg(c))).alias(c) for c in GRID_MEASURES]
+    # Measures stand side by side for each function: most moments have one reading, whose equal runs compress well.
+    parts = [F.expr(f"{f}({c})").alias(f"{c}_{f}") for f in ("min", "max", "sum", "count") for c in GRID_MEASURES]
     moments = (
         sensor.where(F.col("bookingid").isNotNull() & (F.col("sec") >= 0) & (F.col("sec") < MAX_SEC))
         .select("bookingid", "sec", *[v.alias(c) for c, v in known.items()])
         .groupBy("bookingid", "sec")
-        .agg(*means)
+        .agg(*parts)
+        .select("bookingid", "sec", *[_mean_within(c).alias(c) for c in GRID_MEASURES])
     )
-    point = {c: F.when(F.col(c).isNotNull(), F.struct(F.col("sec").cast("double").alias("at"), F.col(c).alias("value"))) for c in GRID_MEASURES}
+    # Dealt out as they are: what the windows derive from a moment would more than double its size on the way.
+    dealt = moments.repartition("bookingid")
+    point = {f"{c}_time": F.when(F.col(c).isNotNull(), F.col("sec").cast("double")) for c in GRID_MEASURES}
+    point |= {f"{c}_value": F.col(c) for c in GRID_MEASURES}
     trip = Window.partitionBy("bookingid")
     so_far = trip.orderBy("sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     to_come = trip.orderBy(F.desc("sec")).rowsBetween(Window.unboundedPreceding, -1)
-    around = moments.select(
+    around = dealt.select(
         "bookingid", "sec", F.lead("sec").over(trip.orderBy("sec")).alias("next_sec"),
         *[F.last(p, ignorenulls=True).over(so_far).alias(f"{c}_before") for c, p in point.items()],
         *[F.last(p, ignorenulls=True).over(to_come).alias(f"{c}_after") for c, p in point.items()],
@@ -160,10 +164,15 @@ def resample_trips(sensor: DataFrame) -> DataFrame:
     return seconds.select("bookingid", "second", *[_at_second(c).alias(c) for c in GRID_MEASURES]).dropna("all", subset=list(GRID_MEASURES))
 
 
+def _mean_within(measure: str) -> Column:
+    """The mean of a moment's values, held within their range, which a rounded mean may leave."""
+    low, high, total, n = (F.col(f"{measure}_{f}") for f in ("min", "max", "sum", "count"))
+    return F.when(low < high, F.greatest(low, F.least(high, F.try_divide(total, n)))).otherwise(low)
+
+
 def _at_second(measure: str) -> Column:
     """The value measured at ``second``, or on the straight line between its neighbours."""
-    before, after = F.col(f"{measure}_before"), F.col(f"{measure}_after")
-    (t0, v0), (t1, v1) = ((p["at"], p["value"]) for p in (before, after))
+    t0, v0, t1, v1 = (F.col(f"{measure}_{c}") for c in ("time_before", "value_before", "time_after", "value_after"))
     line = v0 + (v1 - v0) * ((F.col("second") - t0) / (t1 - t0))
     # Times have one decimal; the margin takes up what their difference loses as a double.
     bridged = t1 - t0 < MAX_BRIDGED_SECONDS + 0.05

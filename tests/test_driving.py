@@ -93,6 +93,22 @@ def test_grid_is_worked_out_by_hand(spark):
     assert [t for t, r in found.items() if r.gyro_x is not None] == [4] and {r.acc_x for r in found.values()} == {None}
 
 
+def test_trips_are_dealt_out_with_plain_measures_only(spark):
+    """A moment has ten numbers of eight bytes; what is derived from them stays within a task."""
+    node = driving.resample_trips(readings(spark, []))._jdf.queryExecution().executedPlan().initialPlan()
+    while "Exchange" not in node.nodeName():
+        node = node.children().head()
+    assert node.schema().defaultSize() == 80
+
+
+def test_moments_of_several_readings_have_their_mean(spark):
+    rows = [{"bookingid": 1, "sec": 5, "acc_x": v, "acc_y": -0.0, "acc_z": z} for v, z in ((0.1, None), (0.1, math.inf), (0.1, -math.inf))]
+    rows += [{"bookingid": 1, "sec": 6, "acc_x": v} for v in (1.0, 2.0, None, 6.0)] + [{"bookingid": 1, "sec": 7}]
+    first, second = driving.resample_trips(readings(spark, rows)).orderBy("second").collect()
+    assert (first.acc_x, math.copysign(1, first.acc_y), first.acc_z, first.speed) == (0.1, -1, math.inf, None)
+    assert (second.second, second.acc_x, second.acc_y) == (6, 3.0, None)
+
+
 def test_calibration_finds_units_and_gravity(spark):
     def at(trip, *axes):
         return {"bookingid": trip, "acc_x": axes[0], "acc_y": axes[1], "acc_z": axes[2]}
